@@ -1,10 +1,10 @@
 """Reference SQL for the batch queries, in DuckDB's dialect.
 
-Each ``sql/<query>.sql`` file states what the query of the same name
-returns, over the landed tables registered as views under their own names.
-Tests run the SQL in DuckDB and compare it with the Spark result.  Shared
-pieces (the duration parse, the banding) are views defined in
-``sql/_views.sql``, which every statement is prefixed with.
+Each ``sql/<query>.sql`` file states what the query of the same name returns,
+over the landed tables registered as views under their own names.  Tests run
+it in DuckDB and compare it with the Spark result.  The duration rule and the
+banding are shared definitions in ``sql/_shared.sql``; each statement is that
+``WITH`` list followed by the query itself, so every entry is one statement.
 """
 
 from __future__ import annotations
@@ -14,16 +14,12 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def shared_views() -> str:
-    return (SQL_DIR / "_views.sql").read_text()
-
-
 def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL (shared views first, then the query)."""
-    views = shared_views()
+    """Query name -> one DuckDB statement."""
+    shared = (SQL_DIR / "_shared.sql").read_text()
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name.startswith("_"):
             continue
-        out[path.stem] = views + "\n" + path.read_text()
+        out[path.stem] = f"WITH {shared}\n{path.read_text()}"
     return out
