@@ -1,0 +1,56 @@
+"""Joins against a lookup keyed by a column that may be heavily skewed.
+
+A key can carry a large share of the rows (a placeholder image shared by a
+whole site, one huge group).  A shuffle join would send all of them to one
+task.  Instead, keys whose row count passes a threshold are found first with
+a partially aggregated count; there can be at most ``rows / threshold`` of
+them, so their lookup rows are few and are broadcast, and the hot rows join
+in place without moving.  The remaining keys join with an ordinary shuffle.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 2_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    column: str
+    values: tuple
+
+    def condition(self, column: str | None = None):
+        if not self.values:
+            return F.lit(False)
+        return F.col(column or self.column).isin(list(self.values))
+
+
+def find_hot_keys(rows: DataFrame, column: str, total_rows: int, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+    """Keys of ``column`` holding more than ``max(min_rows, total_rows / MAX_HOT_KEYS)`` rows.
+
+    The threshold guarantees at most ``MAX_HOT_KEYS`` keys reach the driver.
+    """
+    threshold = max(min_rows, total_rows // MAX_HOT_KEYS)
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    hot = counts.where(F.col("n") > threshold).select(column).limit(MAX_HOT_KEYS + 1).collect()
+    return HotKeys(column, tuple(r[column] for r in hot[:MAX_HOT_KEYS]))
+
+
+def join_hot_split(big: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """``big.join(lookup, hot.column, how)`` with hot keys joined by broadcast.
+
+    ``lookup`` has at most one row per key, so its hot part has at most
+    ``len(hot.values)`` rows: a proven bound for the broadcast.
+    """
+    key = hot.column
+    if not hot.values:
+        return big.join(lookup, key, how)
+    is_hot = hot.condition()
+    hot_part = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    cold_part = big.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stovetop.operators import dedupe, filters, keywords, lines, quality, reports
+from stovetop.operators import dedupe, filters, groups, keywords, lines, quality, reports, sketches
 from stovetop.operators.enrich import enrich, with_difficulty, with_elapsed_total
 from stovetop.plans.jobs import run_recipe_analysis_job, run_recipe_etl_job
 from stovetop.session import scratch_path
@@ -257,3 +257,26 @@ def recipe_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recipe_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_recipe_analysis_job(spark, tables_dir, scratch_path(spark, "analysis-job"))
+
+
+# --- duplicate groups and sketches ---------------------------------------------------
+
+
+def duplicate_recipe_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.duplicate_recipe_groups(read_records(spark, tables_dir), spark)
+
+
+def approx_distinct_ingredient_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_ingredient_lines(read_records(spark, tables_dir))
+
+
+def approx_distinct_urls_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_urls_by_site(read_records(spark, tables_dir))
+
+
+def approx_total_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_total_time_quantiles(_enriched(spark, tables_dir))
+
+
+def approx_top_ingredient_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.frequent_ingredient_lines(read_records(spark, tables_dir))
