@@ -49,6 +49,17 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
 
+    def read_before(self, version: int) -> DataFrame:
+        """The latest complete version numbered below ``version``, or an empty table."""
+        earlier = [v for v in self.versions() if v < version]
+        if not earlier:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(earlier[-1]))
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as version ``version``, replacing an earlier attempt at it."""
+        df.write.mode("overwrite").parquet(self._path(version))
+
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
         versions = self.versions()
