@@ -131,9 +131,12 @@ def _stage_totals(column: str) -> dict[str, Column]:
         whole = whole + F.least(F.coalesce(value, F.lit(cap)), F.lit(cap)) * F.lit(seconds)
         frac = F.col(_tmp(column, unit + "_frac")).try_cast("decimal(18,0)")
         fraction = fraction + F.coalesce(frac, F.lit(Decimal(0))).cast("decimal(18,0)") * F.lit(Decimal(seconds))
+    # Decimal arithmetic is the slow part; most durations have no fraction.
+    has_fraction = F.col(_tmp(column, "body")).contains(".")
     return {
         _tmp(column, "whole"): whole,
-        _tmp(column, "fraction"): fraction.cast("decimal(28,0)"),
+        _tmp(column, "has_fraction"): F.coalesce(has_fraction, F.lit(False)),
+        _tmp(column, "fraction"): F.when(has_fraction, fraction.cast("decimal(28,0)")),
         _tmp(column, "too_big"): too_big,
     }
 
@@ -142,10 +145,12 @@ def _stage_floor_seconds(column: str) -> dict[str, Column]:
     fraction = F.col(_tmp(column, "fraction"))
     unit = F.lit(_FRACTION_UNIT)
     rest = F.pmod(fraction, unit)
-    fraction_seconds = ((fraction - rest) / unit).cast("bigint")
+    has_fraction = F.col(_tmp(column, "has_fraction"))
+    fraction_seconds = F.when(has_fraction, ((fraction - rest) / unit).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    rounds_down = has_fraction & (rest > 0)
     magnitude = F.col(_tmp(column, "whole")) + fraction_seconds
     floor_seconds = F.when(
-        F.col(_tmp(column, "neg")), -magnitude - F.when(rest > 0, F.lit(1)).otherwise(F.lit(0))
+        F.col(_tmp(column, "neg")), -magnitude - F.when(rounds_down, F.lit(1)).otherwise(F.lit(0))
     ).otherwise(magnitude)
     ok = F.col(_tmp(column, "ok")) & ~F.col(_tmp(column, "too_big")) & (magnitude < LIMIT_SECONDS)
     return {_tmp(column, "floor"): floor_seconds.cast("bigint"), _tmp(column, "valid"): ok}

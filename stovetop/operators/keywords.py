@@ -39,14 +39,14 @@ def matched_keywords(records: DataFrame, keywords: list[str], keep: list[str]) -
     keywords holding a line feed never match and are left out.
     """
     usable = [k for k in keywords if "\n" not in k]
-    text = F.lower(F.col("ingredients"))
+    # Lower-case each text once; the keyword test then reads the column.
+    lowered = records.where(F.col("ingredients").isNotNull()).select(*keep, F.lower(F.col("ingredients")).alias("__text"))
+    text = F.col("__text")
     parts = []
     for chunk in _chunks(usable, MAX_KEYWORDS_PER_PASS):
         candidates = F.array(*[F.lit(k) for k in chunk]) if chunk else F.array().cast("array<string>")
         hits = F.filter(candidates, lambda k: text.contains(k))
-        parts.append(
-            records.where(F.col("ingredients").isNotNull()).select(*keep, F.explode(hits).alias("keyword_lower"))
-        )
+        parts.append(lowered.select(*keep, F.explode(hits).alias("keyword_lower")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
