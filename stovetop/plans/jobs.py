@@ -26,7 +26,7 @@ from stovetop.functions.text import any_line_contains
 from stovetop.operators.enrich import enrich, with_difficulty
 from stovetop.sources.filter_configs import DEFAULT_KEYWORD, resolve_keyword
 from stovetop.sources.json_lines import with_json_fields
-from stovetop.sources.sinks import read_report_csv, write_parquet, write_report_csv
+from stovetop.sources.sinks import write_parquet, write_report_csv
 from stovetop.sources.tables import RECIPE_FIELDS_SORTED, read_json_lines
 
 log = logging.getLogger(__name__)
@@ -101,25 +101,20 @@ def _log_cook_time_errors(recipes: DataFrame, n: int) -> None:
         log.error("bad cookTime %r in %r", row["cookTime"], row["name"])
 
 
+REPORT_ROWS_SCHEMA = "report string, difficulty string, avg_total_cooking_time double, recipes bigint"
+
+
 def _write_reports(spark: SparkSession, reports: DataFrame, outputs: JobOutputs) -> DataFrame:
-    small = reports.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, path in (("all", outputs.report_all), ("filtered", outputs.report_filtered)):
-            write_report_csv(small.where(F.col("report") == name).select("difficulty", "avg_total_cooking_time"), path)
-        counts = small.select("report", "difficulty", "recipes").collect()
-    finally:
-        small.unpersist()
-    written = [
-        read_report_csv(spark, outputs.report_all).withColumn("report", F.lit("all")),
-        read_report_csv(spark, outputs.report_filtered).withColumn("report", F.lit("filtered")),
-    ]
-    out = written[0].unionByName(written[1])
-    count_rows = spark.createDataFrame(
-        [(r["report"], r["difficulty"], r["recipes"]) for r in counts], "report string, difficulty string, recipes bigint"
-    )
-    return out.join(count_rows, ["report", "difficulty"], "left").select(
-        "report", "difficulty", "avg_total_cooking_time", "recipes"
-    )
+    """Write the 'all' and 'filtered' reports as one CSV file each and return their rows.
+
+    A report has at most one row per band, so the six rows are gathered once
+    and both files are written from them.
+    """
+    rows = [(r["report"], r["difficulty"], r["avg_total_cooking_time"], r["recipes"]) for r in reports.collect()]
+    written = spark.createDataFrame(rows, REPORT_ROWS_SCHEMA)
+    for name, path in (("all", outputs.report_all), ("filtered", outputs.report_filtered)):
+        write_report_csv(written.where(F.col("report") == name).select("difficulty", "avg_total_cooking_time"), path)
+    return written
 
 
 def run_recipe_etl_job(spark: SparkSession, tables_dir: str, output_root: str, filter_id: int | None = None) -> DataFrame:

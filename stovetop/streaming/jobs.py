@@ -114,9 +114,17 @@ def report_from_partials(partials: DataFrame, by_day: bool = False) -> DataFrame
 
 
 def _for_each(batch: DataFrame, work) -> None:
+    """Run ``work`` on a micro-batch computed exactly once.
+
+    The batch is persisted and fully counted first: that single pass runs the
+    stream's dedupe step and commits its state for the batch, and the
+    outputs then read the kept rows.  Batches Spark runs only to move the
+    watermark carry no rows and write nothing.
+    """
     kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        work(kept)
+        if kept.count() > 0:
+            work(kept)
     finally:
         kept.unpersist()
 
@@ -151,7 +159,7 @@ def run_difficulty_report(spark: SparkSession, landing_dir: str, root: str, max_
     out = StreamFolders(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_partials(_recipes(batch), "all"), out.partials, batch_id)
+        _for_each(batch, lambda kept: write_batch(_partials(_recipes(kept), "all"), out.partials, batch_id))
 
     stream = classified_lines(read_feed(spark, landing_dir, max_files_per_trigger))
     return run_to_end(stream, handle, out.checkpoint)
@@ -221,11 +229,14 @@ def run_upsert_by_url(spark: SparkSession, landing_dir: str, root: str, max_file
     out = StreamFolders(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(spark, out.table, UPSERT_SCHEMA)
-        current = table.read_before(batch_id + 1)
-        rows = only_kind(batch, "parsed").where(F.col("url").isNotNull()).select(*UPSERT_SCHEMA.fieldNames())
-        merged = latest_by_key(current.unionByName(rows), "url", UPSERT_ORDER)
-        table.write_version(merged, batch_id + 1)
+        def work(kept: DataFrame) -> None:
+            table = VersionedTable(spark, out.table, UPSERT_SCHEMA)
+            current = table.read_before(batch_id + 1)
+            rows = only_kind(kept, "parsed").where(F.col("url").isNotNull()).select(*UPSERT_SCHEMA.fieldNames())
+            merged = latest_by_key(current.unionByName(rows), "url", UPSERT_ORDER)
+            table.write_version(merged, batch_id + 1)
+
+        _for_each(batch, work)
 
     stream = classified_lines(read_feed(spark, landing_dir, max_files_per_trigger))
     return run_to_end(stream, handle, out.checkpoint)
