@@ -105,10 +105,10 @@ def _stage_numbers(column: str) -> dict[str, Column]:
     cols: dict[str, Column] = {}
     for unit, _ in _TIMED:
         text = F.col(_tmp(column, unit))
-        integer = F.substring_index(text, ".", 1)
-        fraction = F.when(text.contains("."), F.substring_index(text, ".", -1)).otherwise(F.lit(""))
-        cols[_tmp(column, unit + "_int")] = integer
-        cols[_tmp(column, unit + "_frac")] = F.rpad(F.substring(fraction, 1, _FRACTION_DIGITS), _FRACTION_DIGITS, "0")
+        cols[_tmp(column, unit + "_int")] = F.substring_index(text, ".", 1)
+        # Fraction digits as an 18-digit integer text; null (no work) without a fraction.
+        fraction = F.substring(F.substring_index(text, ".", -1), 1, _FRACTION_DIGITS)
+        cols[_tmp(column, unit + "_frac")] = F.when(text.contains("."), F.rpad(fraction, _FRACTION_DIGITS, "0"))
     calendar = F.lit(False)
     for unit in ("Y", "Mo"):
         calendar = calendar | (F.length(F.translate(F.col(_tmp(column, unit)), "0.", "")) > 0)
@@ -168,6 +168,42 @@ def _status_struct(ok: Column, minutes: Column, minutes_type: str) -> Column:
     )
 
 
+_STAGES = (_stage_sections, _stage_split, _stage_units, _stage_numbers, _stage_totals, _stage_floor_seconds)
+_BUILT: dict[tuple, list[dict[str, Column]]] = {}
+
+
+def _result_columns(column: str, suffix: str, wrap_days: bool) -> dict[str, Column]:
+    floor_seconds = F.col(_tmp(column, "floor"))
+    valid = F.col(_tmp(column, "valid"))
+    if wrap_days:
+        minutes = _floor_minutes(F.pmod(floor_seconds, F.lit(DAY)))
+        return {column + suffix: _status_struct(valid, minutes, "int")}
+    ok = valid & ~F.col(_tmp(column, "calendar"))
+    return {column + suffix: _status_struct(ok, _floor_minutes(floor_seconds), "bigint")}
+
+
+def _steps(columns: tuple[str, ...], wrap_days: bool, suffix: str) -> list[dict[str, Column]]:
+    """The projections of a parse, built once per process and reused.
+
+    Columns refer to inputs by name only, so the same objects serve every
+    DataFrame; this saves rebuilding a few hundred expressions per plan.
+    """
+    key = (columns, wrap_days, suffix)
+    if key not in _BUILT:
+        steps = []
+        for stage in _STAGES:
+            step: dict[str, Column] = {}
+            for column in columns:
+                step.update(stage(column))
+            steps.append(step)
+        results: dict[str, Column] = {}
+        for column in columns:
+            results.update(_result_columns(column, suffix, wrap_days))
+        steps.append(results)
+        _BUILT[key] = steps
+    return _BUILT[key]
+
+
 def parse_durations(
     df: DataFrame,
     columns: Iterable[str] = ("cookTime", "prepTime"),
@@ -183,24 +219,11 @@ def parse_durations(
     days, and a non-zero year or month part is an error.  Null, blank,
     unmatched or absurd text gives ``('ERROR', 0)``.
     """
-    columns = list(columns)
-    out = df
-    for stage in (_stage_sections, _stage_split, _stage_units, _stage_numbers, _stage_totals, _stage_floor_seconds):
-        step: dict[str, Column] = {}
-        for column in columns:
-            step.update(stage(column))
-        out = out.withColumns(step)
-    results = {}
-    for column in columns:
-        floor_seconds = F.col(_tmp(column, "floor"))
-        valid = F.col(_tmp(column, "valid"))
-        if wrap_days:
-            minutes = _floor_minutes(F.pmod(floor_seconds, F.lit(DAY)))
-            results[column + suffix] = _status_struct(valid, minutes, "int")
-        else:
-            ok = valid & ~F.col(_tmp(column, "calendar"))
-            results[column + suffix] = _status_struct(ok, _floor_minutes(floor_seconds), "bigint")
-    parsed = out.withColumns(results)
+    *stages, results = _steps(tuple(columns), wrap_days, suffix)
+    parsed = df
+    for step in stages:
+        parsed = parsed.withColumns(step)
+    parsed = parsed.withColumns(results)
     kept = [c for c in parsed.columns if not c.startswith("__duration_") and c not in results]
     # The results pass through a one-element generator.  A later filter on
     # them (say, status = 'ERROR') cannot be pushed below a generator, so it
