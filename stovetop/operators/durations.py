@@ -1,0 +1,57 @@
+"""Parsed durations attached through a broadcast lookup of distinct texts.
+
+Duration texts repeat heavily: a table of billions of recipes holds a few
+thousand distinct ``cookTime`` and ``prepTime`` values.  Rather than parse
+every row, the distinct texts are gathered (a partially aggregated
+``distinct`` over just the duration columns), parsed once, and joined back
+by a broadcast hash join on the text, null-safe so null finds its ``ERROR``
+entry.  The large side is never shuffled.
+
+The lookup reaches the driver only behind a size check: past
+``MAX_DISTINCT_DURATIONS`` entries the parse runs row by row instead, with
+the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stovetop.functions.durations import parse_durations
+
+MAX_DISTINCT_DURATIONS = 200_000
+
+
+def duration_lookup(df: DataFrame, columns: Iterable[str], wrap_days: bool = True) -> DataFrame | None:
+    """``raw`` and its parsed struct ``parsed`` for every distinct text of ``columns``.
+
+    Returns ``None`` when there are more distinct texts than the bound.
+    """
+    texts = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("raw")).distinct()
+    parsed = parse_durations(texts, ["raw"], wrap_days=wrap_days, suffix="Parsed")
+    rows = parsed.limit(MAX_DISTINCT_DURATIONS + 1).collect()
+    if len(rows) > MAX_DISTINCT_DURATIONS:
+        return None
+    schema = parsed.schema
+    return df.sparkSession.createDataFrame([tuple(r) for r in rows], schema).withColumnRenamed("rawParsed", "parsed")
+
+
+def attach_durations(
+    df: DataFrame,
+    columns: Iterable[str] = ("cookTime", "prepTime"),
+    wrap_days: bool = True,
+    suffix: str = "Processed",
+) -> DataFrame:
+    """Same result as :func:`stovetop.functions.durations.parse_durations`, via the lookup."""
+    columns = list(columns)
+    lookup = duration_lookup(df, columns, wrap_days)
+    if lookup is None:
+        return parse_durations(df, columns, wrap_days=wrap_days, suffix=suffix)
+    out = df
+    for column in columns:
+        key = f"__duration_text_{column}"
+        side = F.broadcast(lookup.select(F.col("raw").alias(key), F.col("parsed").alias(column + suffix)))
+        out = out.join(side, out[column].eqNullSafe(side[key]), "left").drop(key)
+    return out

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stovetop.functions.bands import difficulty_band
-from stovetop.functions.durations import parse_durations
 from stovetop.functions.text import split_lines
+from stovetop.operators.durations import attach_durations
 
 DURATION_COLUMNS = ("cookTime", "prepTime")
 ENRICHED_COLUMNS = ("ingredientsProcessed", "cookTimeProcessed", "prepTimeProcessed", "total_cook_time")
@@ -25,7 +25,7 @@ def enrich(df: DataFrame) -> DataFrame:
     in every average; its status marks it.  Each side is wrapped to one day
     and floored on its own, so the total lies in 0..2878.
     """
-    parsed = parse_durations(df.withColumn("ingredientsProcessed", split_lines(F.col("ingredients"))), DURATION_COLUMNS)
+    parsed = attach_durations(df.withColumn("ingredientsProcessed", split_lines(F.col("ingredients"))), DURATION_COLUMNS)
     total = (F.col("cookTimeProcessed.value") + F.col("prepTimeProcessed.value")).cast("int")
     return parsed.withColumn("total_cook_time", total)
 
@@ -39,6 +39,6 @@ def with_difficulty(df: DataFrame, low: int = 30, high: int = 60) -> DataFrame:
 
 def with_elapsed_total(df: DataFrame) -> DataFrame:
     """Add ``elapsed_total``: cook plus prep as true elapsed minutes, errors counting 0."""
-    parsed = parse_durations(df, DURATION_COLUMNS, wrap_days=False, suffix="Elapsed")
+    parsed = attach_durations(df, DURATION_COLUMNS, wrap_days=False, suffix="Elapsed")
     total = F.col("cookTimeElapsed.value") + F.col("prepTimeElapsed.value")
     return parsed.withColumn("elapsed_total", total).drop("cookTimeElapsed", "prepTimeElapsed")
