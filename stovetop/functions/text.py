@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 LINE_FEED = "\n"
 
-# Unicode white space, as a Java regular expression fragment.
-_WS = r"(?U)\s"
+# The Unicode White_Space characters (the same set as Java's (?U)\s): tab,
+# line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad through hair space, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def split_lines(text: Column) -> Column:
@@ -25,14 +33,14 @@ def split_lines(text: Column) -> Column:
     return F.split(text, LINE_FEED, -1)
 
 
-def is_blank(text: Column) -> Column:
-    """True for empty or white-space-only text; null for null."""
-    return text.rlike(r"(?U)^\s*\z")
+def trim_unicode(text: Column) -> Column:
+    """Strip leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
-def trim_unicode(text: Column) -> Column:
-    """Strip leading and trailing Unicode white space."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+def is_blank(text: Column) -> Column:
+    """True for empty or white-space-only text; null for null."""
+    return F.length(trim_unicode(text)) == 0
 
 
 def normalize_line(text: Column) -> Column:
