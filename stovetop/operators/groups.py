@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stovetop.operators.skew import find_hot_keys, join_hot_split
@@ -45,9 +45,9 @@ def link_keys(records: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame, spark: SparkSession) -> DataFrame:
     """``record_id`` and ``label`` (smallest record id of its component) for every node."""
     checkpoint_root(spark)
-    links = links.checkpoint()
-    link_count = links.count()
-    hot = find_hot_keys(links, "key", link_count)
+    seen = Observation("links")
+    links = links.observe(seen, F.count(F.lit(1)).alias("n")).checkpoint()
+    hot = find_hot_keys(links, "key", seen.get["n"])
     if hot.values:
         log.info("%d hot link keys joined by broadcast", len(hot.values))
 
@@ -60,9 +60,11 @@ def connected_components(nodes: DataFrame, links: DataFrame, spark: SparkSession
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("changed"),
         )
-        updated = updated.checkpoint()
-        changed = updated.where("changed").count()
-        labels = updated.select("record_id", "label")
+        # The checkpoint write counts the changed labels on the way.
+        progress = Observation(f"round-{round_no}")
+        counted = updated.observe(progress, F.count(F.when(F.col("changed"), 1)).alias("changed"))
+        labels = counted.checkpoint().select("record_id", "label")
+        changed = progress.get["changed"]
         log.info("component round %d: %d labels changed", round_no, changed)
         if changed == 0:
             return labels
