@@ -56,8 +56,15 @@ class JobOutputs:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct (file_name, line_no) once, with ``line_kind`` and the nine fields."""
-    return with_json_fields(lines).dropDuplicates(["file_name", "line_no"])
+    """Each distinct (file_name, line_no) once, with ``line_kind`` and the nine fields.
+
+    Only malformed lines keep their raw text (for the quarantine); parsed
+    lines carry their fields instead, so the dedupe shuffle moves each line's
+    content once.
+    """
+    classified = with_json_fields(lines.select("file_name", "line_no", "line"))
+    slim = classified.withColumn("line", F.when(F.col("line_kind") == "malformed", F.col("line")))
+    return slim.dropDuplicates(["file_name", "line_no"])
 
 
 def quarantine_lines(classified: DataFrame, path: str) -> int:
