@@ -49,8 +49,7 @@ def _element_schema(fields: tuple[str, ...]) -> T.ArrayType:
     return T.ArrayType(struct)
 
 
-def _wrapped(text: Column, fields: tuple[str, ...]) -> Column:
-    stamp = F.xxhash64(text).cast("string")
+def _wrapped(text: Column, stamp: Column, fields: tuple[str, ...]) -> Column:
     doc = F.concat(F.lit("["), text, F.lit(f',{{"{_SENTINEL}":"'), stamp, F.lit('"}]'))
     return F.from_json(doc, _element_schema(fields), _JSON_OPTIONS)
 
@@ -61,13 +60,14 @@ def with_json_fields(df: DataFrame, text_column: str = "line", fields: tuple[str
     Field columns are null unless the line is parsed.
     """
     text = F.col(text_column)
-    parsed_name = "__json_parsed"
-    with_doc = df.withColumn(parsed_name, _wrapped(text, fields))
+    parsed_name, stamp_name = "__json_parsed", "__json_stamp"
+    stamped = df.withColumn(stamp_name, F.xxhash64(text).cast("string"))
+    with_doc = stamped.withColumn(parsed_name, _wrapped(text, F.col(stamp_name), fields))
     doc = F.col(parsed_name)
     well_formed = (
         doc.isNotNull()
         & (F.size(doc) == 2)
-        & (doc.getItem(1).getField(_SENTINEL) == F.xxhash64(text).cast("string"))
+        & (doc.getItem(1).getField(_SENTINEL) == F.col(stamp_name))
         & doc.getItem(0).isNotNull()
         & text.rlike(_OBJECT_START)
     )
@@ -75,7 +75,7 @@ def with_json_fields(df: DataFrame, text_column: str = "line", fields: tuple[str
     with_kind = with_doc.withColumn("line_kind", kind)
     record = F.col(parsed_name).getItem(0)
     values = {f: F.when(F.col("line_kind") == "parsed", record.getField(f)) for f in fields}
-    return with_kind.withColumns(values).drop(parsed_name)
+    return with_kind.withColumns(values).drop(parsed_name, stamp_name)
 
 
 def json_scan(lines: DataFrame) -> DataFrame:

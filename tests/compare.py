@@ -46,4 +46,4 @@ def rows_of_duck(con, sql: str) -> Counter:
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in spark: {only_a}\nonly in reference: {only_b}"
+    return f"only in spark: {only_a}\nonly in DuckDB: {only_b}"
