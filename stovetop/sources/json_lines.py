@@ -137,7 +137,11 @@ def unknown_field_report(lines: DataFrame, known: tuple[str, ...] = RECIPE_FIELD
     object counts once for that line.
     """
     kinds = with_json_fields(lines.select("file_name", "line_no", "line"), fields=())
-    distinct_lines = kinds.where(F.col("line_kind") == "parsed").dropDuplicates(["file_name", "line_no"])
-    keys = distinct_lines.select(F.explode(F.array_distinct(F.json_object_keys("line"))).alias("field"))
+    # Take each line's key list before deduplicating, so only the lists are shuffled.
+    key_lists = kinds.where(F.col("line_kind") == "parsed").select(
+        "file_name", "line_no", F.array_distinct(F.json_object_keys("line")).alias("keys")
+    )
+    distinct_lines = key_lists.dropDuplicates(["file_name", "line_no"])
+    keys = distinct_lines.select(F.explode("keys").alias("field"))
     counted = keys.groupBy("field").agg(F.count(F.lit(1)).alias("lines"))
     return counted.withColumn("known", F.col("field").isin(*known))
