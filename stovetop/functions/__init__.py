@@ -1,0 +1 @@
+"""Column-level pieces: duration parsing, text matching, bands and rounded means."""

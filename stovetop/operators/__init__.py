@@ -1,0 +1 @@
+"""DataFrame transforms: enrichment, filters, bad-record and aggregate reports, merges, groups, sketches."""

@@ -1,0 +1 @@
+"""Table readers, the strict JSON-lines scan, filter configs and output sinks."""

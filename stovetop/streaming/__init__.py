@@ -1,0 +1 @@
+"""The recipe jobs run continuously over a landing feed."""
