@@ -13,6 +13,7 @@ from stovetop.functions.durations import ERROR
 from stovetop.functions.text import is_blank
 from stovetop.operators.durations import attach_durations
 from stovetop.operators.enrich import DURATION_COLUMNS, processed_name
+from stovetop.operators.reports import utc_date
 from stovetop.sources.tables import RECIPE_FIELDS
 
 
@@ -123,6 +124,20 @@ def error_rate_by_site(enriched: DataFrame) -> DataFrame:
     return counts.withColumn("cook_error_rate", F.col("cook_errors") / F.col("recipes"))
 
 
+def site_error_trend(enriched: DataFrame) -> DataFrame:
+    """Per site and UTC fetch month: recipes, unreadable cook and prep times, and the share of
+    recipes with any unreadable time, to see whether a source is getting better or worse."""
+    cook, prep = is_error("cookTime"), is_error("prepTime")
+    month = F.date_format(utc_date("fetched_at"), "yyyy-MM")
+    counts = enriched.withColumn("fetch_month", month).groupBy("site", "fetch_month").agg(
+        F.count(F.lit(1)).alias("recipes"),
+        F.count(F.when(cook, 1)).alias("cook_errors"),
+        F.count(F.when(prep, 1)).alias("prep_errors"),
+        F.count(F.when(cook | prep, 1)).alias("any_errors"),
+    )
+    return counts.withColumn("error_rate", F.col("any_errors") / F.col("recipes"))
+
+
 def field_validation_report(df: DataFrame) -> DataFrame:
     """Null, blank and unreadable counts for each of the nine recipe fields.
 
