@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,8 +61,8 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     names = [f.name for f in schema.fields]
     try:
         return spark.read.schema(schema).parquet(root).select(*names)
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":  # no batch has written here yet
             return spark.createDataFrame([], schema)
         raise
 
