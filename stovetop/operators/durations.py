@@ -43,10 +43,16 @@ def attach_durations(
     columns: Iterable[str] = ("cookTime", "prepTime"),
     wrap_days: bool = True,
     suffix: str = "Processed",
+    texts_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Same result as :func:`stovetop.functions.durations.parse_durations`, via the lookup."""
+    """Same result as :func:`stovetop.functions.durations.parse_durations`, via the lookup.
+
+    ``texts_from`` may name a cheaper frame holding (at least) every text of
+    ``columns``, such as the scan ``df`` was aggregated from; the lookup is
+    then built from it instead of recomputing ``df``.
+    """
     columns = list(columns)
-    lookup = duration_lookup(df, columns, wrap_days)
+    lookup = duration_lookup(texts_from if texts_from is not None else df, columns, wrap_days)
     if lookup is None:
         return parse_durations(df, columns, wrap_days=wrap_days, suffix=suffix)
     out = df

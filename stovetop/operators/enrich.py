@@ -17,15 +17,18 @@ def processed_name(column: str) -> str:
     return f"{column}Processed"
 
 
-def enrich(df: DataFrame) -> DataFrame:
+def enrich(df: DataFrame, texts_from: DataFrame | None = None) -> DataFrame:
     """Append ``ingredientsProcessed``, ``cookTimeProcessed``,
     ``prepTimeProcessed`` and ``total_cook_time``, keeping every row and column.
 
     A duration that cannot be read counts as 0 minutes in the total and stays
     in every average; its status marks it.  Each side is wrapped to one day
-    and floored on its own, so the total lies in 0..2878.
+    and floored on its own, so the total lies in 0..2878.  ``texts_from``
+    optionally names the frame to collect distinct duration texts from
+    (see :func:`stovetop.operators.durations.attach_durations`).
     """
-    parsed = attach_durations(df.withColumn("ingredientsProcessed", split_lines(F.col("ingredients"))), DURATION_COLUMNS)
+    with_lines = df.withColumn("ingredientsProcessed", split_lines(F.col("ingredients")))
+    parsed = attach_durations(with_lines, DURATION_COLUMNS, texts_from=texts_from)
     total = (F.col("cookTimeProcessed.value") + F.col("prepTimeProcessed.value")).cast("int")
     return parsed.withColumn("total_cook_time", total)
 

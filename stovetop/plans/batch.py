@@ -243,8 +243,10 @@ def recipe_upsert_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = dedupe.latest_by_url(read_records(spark, tables_dir))
-    return reports.difficulty_report_with_counts(enrich(latest))
+    records = read_records(spark, tables_dir)
+    latest = dedupe.latest_by_url(records)
+    # Duration texts are collected from the scan, not from the aggregated versions.
+    return reports.difficulty_report_with_counts(enrich(latest, texts_from=records))
 
 
 def _url_first(schema: T.StructType) -> T.StructType:
