@@ -230,18 +230,29 @@ def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe.dedupe_records(read_records(spark, tables_dir))
 
 
-def recipe_upsert_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges the landed records into a url-keyed table, then merges the same batch
-    again to show the merge is idempotent; returns the table's latest version."""
-    table_schema = _url_first(RECORDS_SCHEMA)
-    table = VersionedTable(spark, scratch_path(spark, "recipes-by-url"), table_schema)
-    batch = read_records(spark, tables_dir).select(*table_schema.fieldNames())
-    for _ in range(2):
-        merged = dedupe.merge_latest(table.read(), batch, "url", ["fetched_at", "record_id"])
-        table.write(merged)
+URL_TABLE_SCHEMA = T.StructType(
+    [f for f in RECORDS_SCHEMA.fields if f.name == "url"] + [f for f in RECORDS_SCHEMA.fields if f.name != "url"]
+)
+
+
+def merge_records_by_url(spark: SparkSession, table_root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of records into the url-keyed table at ``table_root``; returns the new version.
+
+    A url's row is replaced only by a later fetch (ties: larger record id),
+    so merging a batch again, or batches in any split and order, changes
+    nothing further.
+    """
+    table = VersionedTable(spark, table_root, URL_TABLE_SCHEMA)
+    merged = dedupe.merge_latest(table.read(), batch.select(*URL_TABLE_SCHEMA.fieldNames()), "url", ["fetched_at", "record_id"])
+    table.write(merged)
     return table.read()
 
 
+def recipe_upsert_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the landed records into a new url-keyed table and returns it."""
+    return merge_records_by_url(spark, scratch_path(spark, "recipes-by-url"), read_records(spark, tables_dir))
+
+
 def latest_difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_records(spark, tables_dir)
     latest = dedupe.latest_by_url(records)
@@ -249,11 +260,6 @@ def latest_difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.difficulty_report_with_counts(enrich(latest, texts_from=records))
 
 
-def _url_first(schema: T.StructType) -> T.StructType:
-    fields = {f.name: f for f in schema.fields}
-    return T.StructType([fields["url"]] + [f for f in schema.fields if f.name != "url"])
-
-
 # --- jobs ---------------------------------------------------------------------------
 
 

@@ -121,3 +121,19 @@ def test_etl_job_outputs(spark, scratch_dir):
     analysis = {(r.report, r.difficulty): r for r in run_recipe_analysis_job(spark, tables, os.path.join(scratch_dir, "adhoc")).collect()}
     filtered = sum(r.recipes for (rep, _), r in analysis.items() if rep == "filtered")
     assert analysis[("count", None)].recipes == filtered == exported.count()
+
+
+def test_url_merge_is_idempotent_and_order_free(spark, scratch_dir):
+    from stovetop.plans.batch import merge_records_by_url
+    from stovetop.sources.tables import read_records
+
+    records = read_records(spark, tables_dir("odd"))
+    whole = os.path.join(scratch_dir, "whole")
+    once = sorted(merge_records_by_url(spark, whole, records).collect())
+    again = sorted(merge_records_by_url(spark, whole, records).collect())
+    assert once == again
+    split = os.path.join(scratch_dir, "split")
+    late_first = records.where(F.col("fetched_at") >= "2025-01-01")
+    early_after = records.where(F.col("fetched_at") < "2025-01-01")
+    merge_records_by_url(spark, split, late_first)
+    assert sorted(merge_records_by_url(spark, split, early_after).collect()) == once
