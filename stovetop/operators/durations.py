@@ -7,19 +7,20 @@ every row, the distinct texts are gathered (a partially aggregated
 by a broadcast hash join on the text, null-safe so null finds its ``ERROR``
 entry.  The large side is never shuffled.
 
-The lookup reaches the driver only behind a size check: past
-``MAX_DISTINCT_DURATIONS`` entries the parse runs row by row instead, with
-the same result.
+The lookup is written to the shared checkpoint folder behind a size check
+(at most ``MAX_DISTINCT_DURATIONS`` entries are ever written or broadcast);
+past the bound the parse runs row by row instead, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stovetop.functions.durations import parse_durations
+from stovetop.session import checkpoint_root
 
 MAX_DISTINCT_DURATIONS = 200_000
 
@@ -31,11 +32,15 @@ def duration_lookup(df: DataFrame, columns: Iterable[str], wrap_days: bool = Tru
     """
     texts = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("raw")).distinct()
     parsed = parse_durations(texts, ["raw"], wrap_days=wrap_days, suffix="Parsed")
-    rows = parsed.limit(MAX_DISTINCT_DURATIONS + 1).collect()
-    if len(rows) > MAX_DISTINCT_DURATIONS:
+    # One job writes the (bounded) lookup to the shared checkpoint folder and
+    # counts it on the way; the broadcast then reads the checkpoint.
+    checkpoint_root(df.sparkSession)
+    seen = Observation("duration lookup")
+    bounded = parsed.limit(MAX_DISTINCT_DURATIONS + 1).observe(seen, F.count(F.lit(1)).alias("n"))
+    lookup = bounded.checkpoint()
+    if seen.get["n"] > MAX_DISTINCT_DURATIONS:
         return None
-    schema = parsed.schema
-    return df.sparkSession.createDataFrame([tuple(r) for r in rows], schema).withColumnRenamed("rawParsed", "parsed")
+    return lookup.withColumnRenamed("rawParsed", "parsed")
 
 
 def attach_durations(
