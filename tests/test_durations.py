@@ -58,9 +58,13 @@ def test_golden_totals(spark):
     """The project's four sample recipes give totals 15, 6, 30 and 85."""
     from stovetop.operators.enrich import enrich
 
+    from stovetop.operators.reports import difficulty_report
+
     rows = [("PT", "PT15M"), ("bla bla", "PT6M"), ("PT15M", "PT15M"), ("PT1H15M", "PT10M")]
     df = spark.createDataFrame(rows, "cookTime string, prepTime string").withColumn("ingredients", F.lit("x"))
     assert [r.total_cook_time for r in enrich(df).collect()] == [15, 6, 30, 85]
+    report = {r.difficulty: r.avg_total_cooking_time for r in difficulty_report(enrich(df)).collect()}
+    assert report == {"easy": 10.5, "medium": 30.0, "hard": 85.0}
 
 
 _number = st.one_of(
