@@ -125,7 +125,7 @@ def _write_reports(spark: SparkSession, reports: DataFrame, outputs: JobOutputs)
 
 
 def run_recipe_etl_job(spark: SparkSession, tables_dir: str, output_root: str, filter_id: int | None = None) -> DataFrame:
-    """The main job; returns the two written reports read back.
+    """The main job; returns the rows of the two written reports.
 
     Columns ``report``, ``difficulty``, ``avg_total_cooking_time``.  An
     invalid config raises before anything is written.
@@ -161,8 +161,5 @@ def run_recipe_analysis_job(spark: SparkSession, tables_dir: str, output_root: s
         classified.unpersist()
     matched = sum(r["recipes"] for r in reports.where(F.col("report") == "filtered").select("recipes").collect())
     print(f"recipes matching {keyword!r}: {matched}")
-    count_row = spark.createDataFrame(
-        [("count", None, None, matched)],
-        "report string, difficulty string, avg_total_cooking_time double, recipes bigint",
-    )
+    count_row = spark.createDataFrame([("count", None, None, matched)], REPORT_ROWS_SCHEMA)
     return reports.unionByName(count_row)
