@@ -79,3 +79,24 @@ def duplicate_recipe_groups(records: DataFrame, spark: SparkSession) -> DataFram
     hot = find_hot_keys(labels, "label", labels.count())
     joined = join_hot_split(labels, sizes, hot)
     return joined.select("record_id", F.col("label").alias("group_id"), "group_size")
+
+
+def site_duplicate_share(records: DataFrame, spark: SparkSession) -> DataFrame:
+    """Per site: ``records`` (distinct ids), ``cross_site_records`` (those whose duplicate
+    group also holds another site's records) and ``cross_site_share``.
+
+    Sites per group are counted by two partially aggregated groupings; the
+    group count is joined back by group, with large groups by broadcast.
+    """
+    sites = records.select("record_id", "site").dropDuplicates(["record_id"])
+    grouped = sites.join(duplicate_recipe_groups(records, spark).select("record_id", "group_id"), "record_id")
+    per_group = grouped.groupBy("group_id", "site").agg(F.lit(1).alias("one")).groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_sites")
+    )
+    hot = find_hot_keys(grouped, "group_id", sites.count())
+    marked = join_hot_split(grouped, per_group, hot)
+    counts = marked.groupBy("site").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("group_sites") > 1, 1)).alias("cross_site_records"),
+    )
+    return counts.withColumn("cross_site_share", F.col("cross_site_records") / F.col("records"))

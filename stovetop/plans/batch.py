@@ -278,6 +278,10 @@ def duplicate_recipe_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.duplicate_recipe_groups(read_records(spark, tables_dir), spark)
 
 
+def site_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.site_duplicate_share(read_records(spark, tables_dir), spark)
+
+
 def approx_distinct_ingredient_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_ingredient_lines(read_records(spark, tables_dir))
 

@@ -49,6 +49,23 @@ def test_duplicate_groups_match_union_find(spark, folder):
     assert any(size > 2 for _, size in got.values())  # links really chain
 
 
+def test_site_duplicate_share_matches_union_find(spark):
+    tables = tables_dir("odd")
+    rows = read_records(spark, tables).select("record_id", "site", "url", "image").collect()
+    groups = _union_find_groups([(r.record_id, r.url, r.image) for r in rows])
+    site_of = {r.record_id: r.site for r in rows}
+    sites_in_group = defaultdict(set)
+    for rid, (gid, _) in groups.items():
+        sites_in_group[gid].add(site_of[rid])
+    want = defaultdict(lambda: [0, 0])
+    for rid, (gid, _) in groups.items():
+        want[site_of[rid]][0] += 1
+        want[site_of[rid]][1] += len(sites_in_group[gid]) > 1
+    got = {r.site: [r.records, r.cross_site_records] for r in batch.site_duplicate_share(spark, tables).collect()}
+    assert got == dict(want)
+    assert any(v[1] for v in got.values())
+
+
 def test_duplicate_groups_chain_through_hot_image(spark):
     # Made-up records: a shared placeholder image links many records, and a url links one more.
     rows = [(i, f"u{i}", "placeholder.jpg") for i in range(1, 40)] + [(100, "u5", ""), (200, None, None), (300, "u7", "x.jpg"), (301, None, "x.jpg")]
