@@ -137,6 +137,10 @@ def error_rate_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.error_rate_by_site(_enriched(spark, tables_dir))
 
 
+def recrawl_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.recrawl_change_report(read_records(spark, tables_dir))
+
+
 def site_error_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.site_error_trend(_enriched(spark, tables_dir))
 
