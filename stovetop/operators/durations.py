@@ -9,7 +9,8 @@ entry.  The large side is never shuffled.
 
 The lookup is written to the shared checkpoint folder behind a size check
 (at most ``MAX_DISTINCT_DURATIONS`` entries are ever written or broadcast);
-past the bound the parse runs row by row instead, with the same result.
+past the bound, or without a checkpoint folder, the parse runs row by row
+instead, with the same result.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stovetop.functions.durations import parse_durations
-from stovetop.session import checkpoint_root
+from stovetop.session import checkpoint_root, has_checkpoint_root
 
 MAX_DISTINCT_DURATIONS = 200_000
 
@@ -28,8 +29,11 @@ MAX_DISTINCT_DURATIONS = 200_000
 def duration_lookup(df: DataFrame, columns: Iterable[str], wrap_days: bool = True) -> DataFrame | None:
     """``raw`` and its parsed struct ``parsed`` for every distinct text of ``columns``.
 
-    Returns ``None`` when there are more distinct texts than the bound.
+    Returns ``None`` when there are more distinct texts than the bound, or
+    when the session has no shared checkpoint folder to hold the lookup.
     """
+    if not has_checkpoint_root(df.sparkSession):
+        return None
     texts = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("raw")).distinct()
     parsed = parse_durations(texts, ["raw"], wrap_days=wrap_days, suffix="Parsed")
     # One job writes the (bounded) lookup to the shared checkpoint folder and

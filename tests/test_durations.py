@@ -95,3 +95,15 @@ def test_matches_exact_parser(spark, values):
     got = _run(spark, values)
     want = [(parse(v, True), parse(v, False)) for v in values]
     assert got == want
+
+
+def test_lookup_and_row_wise_parse_agree(spark):
+    from stovetop.functions.durations import parse_durations
+    from stovetop.operators.durations import attach_durations
+    from stovetop.sources.tables import read_records
+    from tests.conftest import tables_dir
+
+    records = read_records(spark, tables_dir("odd")).select("record_id", "cookTime", "prepTime")
+    looked_up = attach_durations(records).select("record_id", "cookTimeProcessed", "prepTimeProcessed")
+    row_wise = parse_durations(records).select("record_id", "cookTimeProcessed", "prepTimeProcessed")
+    assert looked_up.exceptAll(row_wise).count() == 0 and row_wise.exceptAll(looked_up).count() == 0
