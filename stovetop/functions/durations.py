@@ -33,6 +33,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Status words of a parsed duration.
 SUCCESS = "SUCCESS"
 ERROR = "ERROR"
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from stovetop.sources.json_lines import with_json_fields
 from stovetop.sources.tables import read_filters
 
+# The config key holding the keyword, the name of the config a job uses by
+# default, and the keyword used when none is given.
 KEYWORD_KEY = "filter_ingredients"
 DEFAULT_CONFIG = "default"
 DEFAULT_KEYWORD = "beef"
