@@ -51,7 +51,13 @@ def connected_components(nodes: DataFrame, links: DataFrame, spark: SparkSession
     if hot.values:
         log.info("%d hot link keys joined by broadcast", len(hot.values))
 
-    labels = nodes.select("record_id", F.col("record_id").alias("label")).checkpoint()
+    # The first round needs no labels yet: each key offers its smallest record id.
+    key_min = links.groupBy("key").agg(F.min("record_id").alias("key_label"))
+    first = join_hot_split(links, key_min, hot).groupBy("record_id").agg(F.min("key_label").alias("offer"))
+    seeded = nodes.join(first, "record_id", "left").select(
+        "record_id", F.least(F.col("record_id"), F.coalesce(F.col("offer"), F.col("record_id"))).alias("label")
+    )
+    labels = seeded.checkpoint()
     for round_no in range(1, MAX_ROUNDS + 1):
         key_labels = links.join(labels, "record_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = join_hot_split(links, key_labels, hot).groupBy("record_id").agg(F.min("key_label").alias("offer"))
