@@ -137,3 +137,14 @@ def test_url_merge_is_idempotent_and_order_free(spark, scratch_dir):
     early_after = records.where(F.col("fetched_at") < "2025-01-01")
     merge_records_by_url(spark, split, late_first)
     assert sorted(merge_records_by_url(spark, split, early_after).collect()) == once
+
+
+def test_command_line_runs_both_jobs(spark, scratch_dir, capsys):
+    from stovetop.__main__ import main
+
+    tables = tables_dir("sf0.001")
+    main(["adhoc", "--tables", tables, "--output", os.path.join(scratch_dir, "adhoc"), "--keyword", "beef"])
+    main(["etl", "--tables", tables, "--output", os.path.join(scratch_dir, "etl")])
+    printed = capsys.readouterr().out
+    assert "'report': 'count'" in printed and "'report': 'filtered'" in printed
+    assert len(glob.glob(f"{scratch_dir}/etl/report.csv/part-*.csv")) == 1
