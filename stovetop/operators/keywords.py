@@ -22,10 +22,10 @@ MAX_KEYWORDS = 100_000
 
 def _distinct_lower_keywords(keywords: DataFrame) -> list[str]:
     lowered = keywords.select(F.lower(F.col("keyword")).alias("k")).distinct()
-    count = lowered.count()
-    if count > MAX_KEYWORDS:
-        raise ValueError(f"{count} distinct keywords exceed the limit of {MAX_KEYWORDS}")
-    return [r["k"] for r in lowered.orderBy("k").collect()]
+    rows = lowered.orderBy("k").limit(MAX_KEYWORDS + 1).collect()
+    if len(rows) > MAX_KEYWORDS:
+        raise ValueError(f"more than {MAX_KEYWORDS} distinct keywords")
+    return [r["k"] for r in rows]
 
 
 def _chunks(items: list[str], size: int) -> list[list[str]]:
