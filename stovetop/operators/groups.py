@@ -25,7 +25,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stovetop.operators.skew import find_hot_keys, join_hot_split
+from stovetop.operators.skew import MIN_HOT_ROWS, find_hot_keys, join_hot_split
 from stovetop.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -42,12 +42,17 @@ def link_keys(records: DataFrame) -> DataFrame:
     return url.unionByName(image).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, spark: SparkSession) -> DataFrame:
-    """``record_id`` and ``label`` (smallest record id of its component) for every node."""
+def connected_components(
+    nodes: DataFrame, links: DataFrame, spark: SparkSession, min_hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
+    """``record_id`` and ``label`` (smallest record id of its component) for every node.
+
+    Keys linking more than ``max(min_hot_rows, links / 2000)`` records join by broadcast.
+    """
     checkpoint_root(spark)
     seen = Observation("links")
     links = links.observe(seen, F.count(F.lit(1)).alias("n")).checkpoint()
-    hot = find_hot_keys(links, "key", seen.get["n"])
+    hot = find_hot_keys(links, "key", seen.get["n"], min_hot_rows)
     if hot.values:
         log.info("%d hot link keys joined by broadcast", len(hot.values))
 
@@ -77,17 +82,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, spark: SparkSession
     raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
 
 
-def duplicate_recipe_groups(records: DataFrame, spark: SparkSession) -> DataFrame:
+def duplicate_recipe_groups(records: DataFrame, spark: SparkSession, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """One row per distinct record id: ``record_id``, ``group_id``, ``group_size``."""
     nodes = records.select("record_id").distinct()
-    labels = connected_components(nodes, link_keys(records), spark)
+    labels = connected_components(nodes, link_keys(records), spark, min_hot_rows)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    hot = find_hot_keys(labels, "label", labels.count())
+    hot = find_hot_keys(labels, "label", labels.count(), min_hot_rows)
     joined = join_hot_split(labels, sizes, hot)
     return joined.select("record_id", F.col("label").alias("group_id"), "group_size")
 
 
-def site_duplicate_share(records: DataFrame, spark: SparkSession) -> DataFrame:
+def site_duplicate_share(records: DataFrame, spark: SparkSession, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Per site: ``records`` (distinct ids), ``cross_site_records`` (those whose duplicate
     group also holds another site's records) and ``cross_site_share``.
 
@@ -95,11 +100,12 @@ def site_duplicate_share(records: DataFrame, spark: SparkSession) -> DataFrame:
     group count is joined back by group, with large groups by broadcast.
     """
     sites = records.select("record_id", "site").dropDuplicates(["record_id"])
-    grouped = sites.join(duplicate_recipe_groups(records, spark).select("record_id", "group_id"), "record_id")
+    groups = duplicate_recipe_groups(records, spark, min_hot_rows).select("record_id", "group_id")
+    grouped = sites.join(groups, "record_id")
     per_group = grouped.groupBy("group_id", "site").agg(F.lit(1).alias("one")).groupBy("group_id").agg(
         F.count(F.lit(1)).alias("group_sites")
     )
-    hot = find_hot_keys(grouped, "group_id", sites.count())
+    hot = find_hot_keys(grouped, "group_id", sites.count(), min_hot_rows)
     marked = join_hot_split(grouped, per_group, hot)
     counts = marked.groupBy("site").agg(
         F.count(F.lit(1)).alias("records"),

@@ -49,6 +49,16 @@ def test_duplicate_groups_match_union_find(spark, folder):
     assert any(size > 2 for _, size in got.values())  # links really chain
 
 
+def test_hot_key_path_gives_the_same_groups(spark):
+    """With a tiny hot-key threshold, shared images and big groups take the broadcast path."""
+    from stovetop.operators.groups import duplicate_recipe_groups
+
+    records = read_records(spark, tables_dir("odd"))
+    rows = [(r.record_id, r.url, r.image) for r in records.select("record_id", "url", "image").collect()]
+    got = {r.record_id: (r.group_id, r.group_size) for r in duplicate_recipe_groups(records, spark, min_hot_rows=3).collect()}
+    assert got == _union_find_groups(rows)
+
+
 def test_site_duplicate_share_matches_union_find(spark):
     tables = tables_dir("odd")
     rows = read_records(spark, tables).select("record_id", "site", "url", "image").collect()
