@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stovetop.functions.durations import parse_durations
-from stovetop.session import checkpoint_root, has_checkpoint_root
+from stovetop.session import checkpoint_root, has_checkpoint_root, observation
 
 MAX_DISTINCT_DURATIONS = 200_000
 
@@ -39,7 +39,7 @@ def duration_lookup(df: DataFrame, columns: Iterable[str], wrap_days: bool = Tru
     # One job writes the (bounded) lookup to the shared checkpoint folder and
     # counts it on the way; the broadcast then reads the checkpoint.
     checkpoint_root(df.sparkSession)
-    seen = Observation("duration lookup")
+    seen = observation("duration lookup")
     bounded = parsed.limit(MAX_DISTINCT_DURATIONS + 1).observe(seen, F.count(F.lit(1)).alias("n"))
     lookup = bounded.checkpoint()
     if seen.get["n"] > MAX_DISTINCT_DURATIONS:

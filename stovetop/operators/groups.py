@@ -22,11 +22,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stovetop.operators.skew import MIN_HOT_ROWS, find_hot_keys, join_hot_split
-from stovetop.session import checkpoint_root
+from stovetop.session import checkpoint_root, observation
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def connected_components(
     Keys linking more than ``max(min_hot_rows, links / 2000)`` records join by broadcast.
     """
     checkpoint_root(spark)
-    seen = Observation("links")
+    seen = observation("links")
     links = links.observe(seen, F.count(F.lit(1)).alias("n")).checkpoint()
     hot = find_hot_keys(links, "key", seen.get["n"], min_hot_rows)
     if hot.values:
@@ -72,7 +72,7 @@ def connected_components(
             (F.col("offer") < F.col("label")).alias("changed"),
         )
         # The checkpoint write counts the changed labels on the way.
-        progress = Observation(f"round-{round_no}")
+        progress = observation(f"round-{round_no}")
         counted = updated.observe(progress, F.count(F.when(F.col("changed"), 1)).alias("changed"))
         labels = counted.checkpoint().select("record_id", "label")
         changed = progress.get["changed"]

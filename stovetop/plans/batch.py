@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stovetop.operators import dedupe, filters, groups, keywords, lines, quality, reports, sketches
 from stovetop.operators.enrich import enrich, with_difficulty, with_elapsed_total
 from stovetop.plans.jobs import run_recipe_analysis_job, run_recipe_etl_job
-from stovetop.session import scratch_path
+from stovetop.session import observation, scratch_path
 from stovetop.sources import json_lines
 from stovetop.sources.filter_configs import DEFAULT_KEYWORD, valid_keywords, validate_configs
 from stovetop.sources.sinks import read_report_csv, write_parquet, write_report_csv
@@ -41,7 +41,7 @@ def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed lines, written to a side folder; the count is logged from the write itself."""
     bad = json_lines.json_quarantine(read_json_lines(spark, tables_dir))
-    seen = Observation("malformed")
+    seen = observation("malformed")
     path = scratch_path(spark, "quarantine")
     write_parquet(bad.observe(seen, F.count(F.lit(1)).alias("malformed")), path)
     log.warning("quarantined %d malformed lines", seen.get["malformed"])

@@ -18,12 +18,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stovetop.functions.bands import rounded_mean
 from stovetop.functions.text import any_line_contains
 from stovetop.operators.enrich import enrich, with_difficulty
+from stovetop.session import observation
 from stovetop.sources.filter_configs import DEFAULT_KEYWORD, resolve_keyword
 from stovetop.sources.json_lines import with_json_fields
 from stovetop.sources.sinks import write_parquet, write_report_csv
@@ -70,7 +71,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def quarantine_lines(classified: DataFrame, path: str) -> int:
     """Write malformed lines to ``path`` (replacing it) and return how many there were."""
     bad = classified.where(F.col("line_kind") == "malformed").select("file_name", "line_no", "line")
-    seen = Observation("quarantine")
+    seen = observation("quarantine")
     write_parquet(bad.observe(seen, F.count(F.lit(1)).alias("malformed")), path)
     count = seen.get["malformed"]
     log.warning("quarantined %d malformed lines to %s", count, path)
