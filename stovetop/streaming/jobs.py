@@ -82,15 +82,41 @@ UPSERT_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class StreamFolders:
-    """Where a streaming job keeps its checkpoint and outputs."""
+    """Where a streaming job keeps its checkpoint and outputs, under one root folder."""
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        if name.startswith("_"):
-            raise AttributeError(name)
+    def _sub(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    @property
+    def checkpoint(self) -> str:
+        return self._sub("checkpoint")
+
+    @property
+    def enriched(self) -> str:
+        return self._sub("enriched")
+
+    @property
+    def quarantine(self) -> str:
+        return self._sub("quarantine")
+
+    @property
+    def export(self) -> str:
+        return self._sub("export")
+
+    @property
+    def partials(self) -> str:
+        return self._sub("partials")
+
+    @property
+    def late(self) -> str:
+        return self._sub("late")
+
+    @property
+    def table(self) -> str:
+        return self._sub("table")
+
 
 def _recipes(batch: DataFrame) -> DataFrame:
     return enrich(only_kind(batch, "parsed").select(*_LINE_COLUMNS, *RECIPE_FIELDS_SORTED))
