@@ -10,7 +10,6 @@ batch replaces its own earlier output.  Every job resumes from its checkpoint.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,8 +26,6 @@ from stovetop.sources.tables import RECIPE_FIELDS_SORTED
 from stovetop.sources.versioned import VersionedTable
 from stovetop.streaming.feed import classified_lines, only_kind, read_batches, read_feed, run_to_end, write_batch
 
-log = logging.getLogger(__name__)
-
 _STATUS = T.StructType([T.StructField("transform_status", T.StringType()), T.StructField("value", T.IntegerType())])
 _LINE_COLUMNS = ["file_name", "line_no", "arrived_at", "fetched_at"]
 
