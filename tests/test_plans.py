@@ -56,3 +56,14 @@ def test_keyword_filter_runs_before_enrichment(spark):
     join_at = text.find("Join")
     filter_at = text.find("Filter")
     assert filter_at > join_at >= 0
+
+
+def test_samples_are_per_task_top_k(spark):
+    for df in (batch.error_sample(spark, tables_dir("sf0.001")), batch.top_ingredient_lines(spark, tables_dir("sf0.001"))):
+        text = _plan(df)
+        assert "TakeOrderedAndProject" in text, text
+
+
+def test_feed_scan_shuffles_once_for_its_dedupe(spark):
+    text = _plan(batch.json_scan(spark, tables_dir("sf0.001")))
+    assert text.count("Exchange hashpartitioning") == 1, text
