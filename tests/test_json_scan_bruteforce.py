@@ -66,3 +66,22 @@ def test_scan_quarantine_and_audit_match_python(spark, folder):
         assert row.malformed == sum(kinds[k][0] == "malformed" for k in mine)
         assert row.repeated_rows == sum(copies[k] - 1 for k in mine)
         assert row.max_line_no == max(k[1] for k in mine)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_filter_configs_match_python(spark, folder):
+    from stovetop.sources.tables import read_filters
+
+    got = {r.filter_id: (r.keyword, r.valid) for r in batch.filter_config_validation(spark, tables_dir(folder)).collect()}
+    want = {}
+    for r in read_filters(spark, tables_dir(folder)).collect():
+        keyword = None
+        if r.config_json is not None:
+            try:
+                value = json.loads(r.config_json, parse_constant=_reject_constant)
+            except ValueError:
+                value = None
+            if isinstance(value, dict) and isinstance(value.get("filter_ingredients"), str):
+                keyword = value["filter_ingredients"]
+        want[r.filter_id] = (keyword, keyword is not None)
+    assert got == want
