@@ -107,3 +107,25 @@ def test_lookup_and_row_wise_parse_agree(spark):
     looked_up = attach_durations(records).select("record_id", "cookTimeProcessed", "prepTimeProcessed")
     row_wise = parse_durations(records).select("record_id", "cookTimeProcessed", "prepTimeProcessed")
     assert looked_up.exceptAll(row_wise).count() == 0 and row_wise.exceptAll(looked_up).count() == 0
+
+
+def test_duration_quarantine_against_exact_parser(spark):
+    from collections import Counter
+
+    from stovetop.operators.enrich import enrich
+    from stovetop.operators.quality import duration_split
+    from stovetop.plans import batch
+    from stovetop.sources.tables import read_records
+    from tests.conftest import tables_dir
+
+    tables = tables_dir("odd")
+    rows = read_records(spark, tables).select("record_id", "name", "cookTime", "prepTime").collect()
+    want = Counter()
+    for r in rows:
+        bad = tuple(c for c in ("cookTime", "prepTime") if parse(r[c])[0] == "ERROR")
+        if bad:
+            want[(r.record_id, r.name, bad)] += 1
+    got = Counter((r.record_id, r.name, tuple(r.bad_columns)) for r in batch.duration_quarantine(spark, tables).collect())
+    assert got == want
+    accepted, rejected = duration_split(enrich(read_records(spark, tables)))
+    assert accepted.count() + rejected.count() == len(rows)
