@@ -148,3 +148,20 @@ def test_command_line_runs_both_jobs(spark, scratch_dir, capsys):
     printed = capsys.readouterr().out
     assert "'report': 'count'" in printed and "'report': 'filtered'" in printed
     assert len(glob.glob(f"{scratch_dir}/etl/report.csv/part-*.csv")) == 1
+
+
+def test_parquet_export_round_trips_the_filter(spark):
+    from stovetop.plans import batch
+
+    tables = tables_dir("odd")
+
+    def rows(df):
+        return sorted(
+            (tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect()),
+            key=lambda t: (t[0], repr(t)),
+        )
+
+    exported = batch.filtered_parquet_export(spark, tables)
+    filtered = batch.ingredient_filter(spark, tables)
+    assert exported.columns == filtered.columns
+    assert rows(exported) == rows(filtered)
