@@ -129,3 +129,33 @@ def test_duration_quarantine_against_exact_parser(spark):
     assert got == want
     accepted, rejected = duration_split(enrich(read_records(spark, tables)))
     assert accepted.count() + rejected.count() == len(rows)
+
+
+def test_enrich_against_python(spark):
+    from collections import Counter
+
+    from stovetop.plans import batch
+    from stovetop.sources.tables import RECORDS_SCHEMA, read_records
+    from tests.conftest import tables_dir
+
+    tables = tables_dir("odd")
+    got_df = batch.enrich_records(spark, tables)
+    assert got_df.columns == RECORDS_SCHEMA.fieldNames() + [
+        "ingredientsProcessed", "cookTimeProcessed", "prepTimeProcessed", "total_cook_time"
+    ]
+    want = Counter()
+    for r in read_records(spark, tables).collect():
+        lines = None if r.ingredients is None else tuple(r.ingredients.split("\n"))
+        cook, prep = parse(r.cookTime), parse(r.prepTime)
+        want[(r.record_id, lines, cook, prep, cook[1] + prep[1])] += 1
+    got = Counter(
+        (
+            r.record_id,
+            None if r.ingredientsProcessed is None else tuple(r.ingredientsProcessed),
+            tuple(r.cookTimeProcessed),
+            tuple(r.prepTimeProcessed),
+            r.total_cook_time,
+        )
+        for r in got_df.collect()
+    )
+    assert got == want
