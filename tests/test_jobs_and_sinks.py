@@ -15,6 +15,7 @@ from stovetop.operators.enrich import enrich
 from stovetop.plans.jobs import JobOutputs, run_recipe_analysis_job, run_recipe_etl_job
 from stovetop.sources.filter_configs import InvalidConfigError, resolve_keyword, validate_configs
 from stovetop.sources.sinks import read_report_csv, write_report_csv
+from stovetop.sources.tables import RECIPE_FIELDS_SORTED
 from tests.conftest import tables_dir
 
 
@@ -165,3 +166,35 @@ def test_parquet_export_round_trips_the_filter(spark):
     filtered = batch.ingredient_filter(spark, tables)
     assert exported.columns == filtered.columns
     assert rows(exported) == rows(filtered)
+
+
+def test_etl_job_reports_against_python(spark, scratch_dir):
+    from collections import defaultdict
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from stovetop.sources.tables import read_json_lines
+    from tests.duration_oracle import parse
+    from tests.test_json_scan_bruteforce import _classify
+
+    tables = tables_dir("odd")
+    fields = {}
+    for r in read_json_lines(spark, tables).select("file_name", "line_no", "line").collect():
+        kind, values = _classify(r.line)
+        if kind == "parsed":
+            fields[(r.file_name, r.line_no)] = values
+    sums = defaultdict(lambda: [0, 0])
+    for values in fields.values():
+        record = dict(zip(RECIPE_FIELDS_SORTED, values))
+        total = parse(record["cookTime"])[1] + parse(record["prepTime"])[1]
+        band = "easy" if total < 30 else "medium" if total <= 60 else "hard"
+        reports = ["all"]
+        if record["ingredients"] is not None and any("beef" in line.lower() for line in record["ingredients"].split("\n")):
+            reports.append("filtered")
+        for report in reports:
+            sums[(report, band)][0] += total
+            sums[(report, band)][1] += 1
+    want = {
+        key: float((Decimal(s) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for key, (s, n) in sums.items()
+    }
+    got = {(r.report, r.difficulty): r.avg_total_cooking_time for r in run_recipe_etl_job(spark, tables, os.path.join(scratch_dir, "etl")).collect()}
+    assert got == want
