@@ -109,6 +109,12 @@ def _log_cook_time_errors(recipes: DataFrame, n: int) -> None:
         log.error("bad cookTime %r in %r", row["cookTime"], row["name"])
 
 
+def _show_cook_time_errors(recipes: DataFrame, n: int) -> None:
+    """Print up to ``n`` recipes whose cookTime could not be read, as a table, in feed order."""
+    errors = recipes.where(F.col("cookTimeProcessed.transform_status") == "ERROR").orderBy("file_name", "line_no")
+    errors.select("name", "cookTime", "cookTimeProcessed").show(n, truncate=False)
+
+
 REPORT_ROWS_SCHEMA = "report string, difficulty string, avg_total_cooking_time double, recipes bigint"
 
 
@@ -156,7 +162,7 @@ def run_recipe_analysis_job(spark: SparkSession, tables_dir: str, output_root: s
     classified = classify_lines(read_json_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         recipes = enrich(classified.where(F.col("line_kind") == "parsed").select("file_name", "line_no", *RECIPE_FIELDS_SORTED))
-        _log_cook_time_errors(recipes, 20)
+        _show_cook_time_errors(recipes, 20)
         reports = _write_reports(spark, both_reports(recipes, keyword), outputs)
     finally:
         classified.unpersist()
