@@ -7,8 +7,9 @@ returns one row per document, page, vector or piece.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stovetop.llm import near_duplicates, packing, token_archive
+from stovetop.llm import near_duplicates, packing, quality, token_archive, toxicity
 from stovetop.llm.tokens import tokenizer_path
 from stovetop.session import scratch_path
 
@@ -34,3 +35,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share most of their five-word shingles."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document and judge it by the quality rules."""
+    return quality.measured(table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the held-out quarter of the labels."""
+    documents, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit(documents, labels.where(~toxicity.held_out(F.col("doc_id"))))
+    scored = documents.select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
