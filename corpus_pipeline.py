@@ -33,9 +33,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    # A row repeated as a whole has one id, so it needs the repeats removed as well.
     found = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns).distinct()
+    # Repeated rows share an id, of which one stays; rows without an id each count as their own.
+    own = "row" + "_" * max(map(len, docs.columns))
+    rest = docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    numbered = rest.withColumn(own, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    return numbered.dropDuplicates(["doc_id", own]).drop(own)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
