@@ -190,8 +190,9 @@ def _open_pairs(members: DataFrame, components: DataFrame, drawn: int) -> tuple[
     )
     several = held.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rest = _saved(held.join(several.select("bucket"), "bucket"), "open-buckets")
-    # A class is drawn once its number in the bucket falls below drawn / size.
-    number = F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
+    # A class keeps its place in the draw across buckets, so a group that meets in many of them
+    # is compared with the same few classes in each.
+    number = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
     marked = rest.withColumn("number", number).where(F.col("number") >= (drawn // 16 if drawn > 16 else 0))
     x, y = marked.where(F.col("number") < drawn).alias("x"), marked.alias("y")
     pairs = x.join(

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stovetop.llm import near_duplicates, packing, quality, token_archive, toxicity
+from stovetop.llm import near_duplicates, packing, piece_codec, quality, token_archive, token_counts, toxicity, url_filter
 from stovetop.llm.tokens import tokenizer_path
 from stovetop.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+TOKEN_LIMIT = 1024
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +53,25 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again."""
+    digests = piece_codec.round_trip(F.col("text"), tokenizer_path(PIECE_MODEL))
+    return table(spark, tables_dir, "documents").select("doc_id", digests.alias("r")).select("doc_id", "r.*")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every document's tokens and mark those over the limit of a context window."""
+    documents = table(spark, tables_dir, "documents")
+    counted = documents.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(documents, tokenizer_path(BYTE_TOKENIZER)).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block or allow every page by its address."""
+    return url_filter.judge(table(spark, tables_dir, "pages"))

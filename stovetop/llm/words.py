@@ -42,14 +42,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def split_words(texts: pa.Array, breaks: str = "\n", keep_empty: bool = True) -> Words:
-    """Split texts without nulls at single spaces and at each character of ``breaks``.
+def split_words(texts: pa.Array, breaks: str = "\n", keep_empty: bool = True, at: str = " ") -> Words:
+    """Split texts without nulls at each ``at`` and at each character of ``breaks``.
 
     Neighbouring breaks leave empty words, which ``keep_empty=False`` removes.
     """
     for char in breaks:
-        texts = pc.replace_substring(texts, char, " ")
-    lists = pc.split_pattern(texts, " ")
+        texts = pc.replace_substring(texts, char, at)
+    lists = pc.split_pattern(texts, at)
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
