@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stovetop.llm import near_duplicates, packing, piece_codec, quality, token_archive, token_counts, toxicity, url_filter
+from stovetop.llm import (
+    html_text,
+    near_duplicates,
+    packing,
+    piece_codec,
+    quality,
+    token_archive,
+    token_counts,
+    toxicity,
+    url_filter,
+    vector_duplicates,
+)
 from stovetop.llm.tokens import tokenizer_path
 from stovetop.session import scratch_path
 
@@ -75,3 +86,15 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Block or allow every page by its address."""
     return url_filter.judge(table(spark, tables_dir, "pages"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the embeddings of a label that point almost the same way."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
