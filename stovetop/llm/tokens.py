@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from stovetop.llm.words import joined, slices, split_words, trimmed
 
 ID = np.dtype("<u4")
-MARK = "~"
+PUNCTUATION = ".,;:!?)$%&*#"
 PROBE = "It's  a probe, isn't it?\n\n(Élan vital) 12.5%  of\tx² end."
 
 
@@ -35,31 +35,51 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        mark = self._ids(MARK)
-        self.mark = mark[0] if len(mark) == 1 else None
         self.cache: dict[bytes, bytes] = {}
+        self.letters: dict[str, bytes] = {}
         words = [x for part in PROBE.split("\n") for x in part.split(" ")]
-        self.by_word = self.mark is not None and self._ids(PROBE) == [i for w in words for i in self._ids(w)]
+        self.by_word = self._ids(PROBE) == [i for w in words for i in self._ids(w)]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = None
+        if suffix and self._ids("word,") == self._ids("word") + self._ids(","):
+            self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: list[bytes]) -> None:
-        """Add words to the cache: joined by a mark, they cost the library one call for many."""
-        plain = []
-        for word in words:
-            if MARK.encode() in word:
-                self.cache[word] = np.array(self._ids(word.decode()), ID).tobytes()
+        """Add words to the cache.  Letters and the punctuation behind them are looked up apart."""
+        texts = [word.decode() for word in words]
+        cores = [text.rstrip(PUNCTUATION) for text in texts] if self.ends is not None else texts
+        # Some capitals become a letter and a mark, which would join the punctuation.
+        split = [self.ends is not None and core.isalpha() and (core.isascii() or core.lower().isalpha()) for core in cores]
+        self._learn_letters([core for core in {c for c, s in zip(cores, split, strict=True) if s} if core not in self.letters])
+        for word, text, core, parted in zip(words, texts, cores, split, strict=True):
+            if not parted:
+                self.cache[word] = self._bytes(text)
+            elif len(core) == len(text):
+                self.cache[word] = self.letters[core]
             else:
-                plain.append(word.decode())
-        runs = [plain[i : i + 256] for i in range(0, len(plain), 256)]
-        found = self.tokenizer.encode_batch_fast([f" {MARK} ".join(run) for run in runs], add_special_tokens=False)
+                tail = text[len(core) :]
+                self.cache[word] = self.letters[core] + (self.letters.get(tail) or self.letters.setdefault(tail, self._bytes(tail)))
+
+    def _bytes(self, text: str) -> bytes:
+        return np.array(self._ids(text), ID).tobytes()
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Words of letters only end with a token that says so, and go to the library many at once."""
+        runs = [words[i : i + 256] for i in range(0, len(words), 256)]
+        found = self.tokenizer.encode_batch_fast([" ".join(run) for run in runs], add_special_tokens=False)
         for run, encoding in zip(runs, found, strict=True):
             ids = np.array(encoding.ids, ID)
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(run, [*np.flatnonzero(ids == self.mark).tolist(), len(ids)], strict=True):
-                self.cache[word.encode()] = raw[4 * start : 4 * end]
-                start = end + 1
+            ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            if len(ends) == len(run):
+                raw = ids.tobytes()
+                for word, start, end in zip(run, [0, *ends[:-1]], ends, strict=True):
+                    self.letters[word] = raw[4 * start : 4 * end]
+            else:  # a letter that the tokenizer's rules take for something else
+                self.letters.update((word, self._bytes(word)) for word in run)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of the column its ids in one array, and the start of each text's ids
@@ -69,7 +89,7 @@ class WordEncoder:
                 found = [np.array(self._ids(x), ID) for x in part.to_pylist()]
                 yield np.concatenate(found), np.cumsum([0, *map(len, found)])
                 continue
-            self.cache = trimmed(self.cache)
+            self.cache, self.letters = trimmed(self.cache), trimmed(self.letters)
             words = split_words(part)
             values = list(map(self.cache.get, words.distinct))
             new = [i for i, x in enumerate(values) if x is None]
