@@ -99,13 +99,13 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(np.array(sums) + self.bias, -500, 500)))
 
 
-def _swaps(ids: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
+def _swaps(counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """For each pair of neighbouring group names their features and the number of texts that
-    mention one of them, at least one; ``counts`` says in how many texts each of ``ids`` occurs."""
+    mention one of them, at least one; ``counts`` says in how many texts each feature occurs."""
     found = []
     for names in GROUPS:
         own = [np.frombuffer(_word_features(name.encode()), "<u4") for name in names]
-        mentions = [int(counts[ids == x[0]].sum()) for x in own]  # a word's first feature is the word
+        mentions = [int(counts[x[0]]) for x in own]  # a word's first feature is the word
         for i in range(len(names)):
             found.append((np.unique(own[i - 1]), np.unique(own[i]), 1 + mentions[i - 1] + mentions[i]))
     return found
@@ -115,18 +115,21 @@ def train(texts: pa.Array, labels: Sequence[int]) -> Model:
     """Fit the weights by gradient steps with momentum; the same rows give the same model."""
     y = np.array(labels, float)
     if len(set(labels)) < 2:
-        return Model(np.zeros(0, np.uint32), np.zeros(0), 0.0)
+        return Model(np.zeros(0, np.int64), np.zeros(0), 0.0)
     rows = features(texts)
-    ids, place, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    toxic = np.bincount(place, np.repeat(y, list(map(len, rows))))
+    _features.clear()  # the driver has other uses for the memory
+    counts, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for own, label in zip(rows, labels, strict=True):
+        counts[own] += 1
+        toxic[own] += label
     expected = counts * y.mean()
     telling = np.abs(toxic - expected) >= TELLING * np.sqrt(expected * (1 - y.mean()))
-    known = ids[telling & (counts >= LEAST_TEXTS)]
+    known = np.flatnonzero(telling & (counts >= LEAST_TEXTS))
     held = [np.searchsorted(known, r[np.isin(r, known, assume_unique=True)]) for r in rows]
     row = np.repeat(np.arange(len(rows)), list(map(len, held)))
     column = np.concatenate(held)
     swaps = []
-    for a, b, weight in _swaps(ids, counts):
+    for a, b, weight in _swaps(counts):
         change = np.zeros(len(known))
         for part, sign in ((a, 1.0), (b, -1.0)):
             change[np.searchsorted(known, part[np.isin(part, known)])] += sign
