@@ -1,36 +1,18 @@
 """Duplicate recipes: records linked through a shared url or image address.
 
-Records and link keys form a bipartite graph (a record is joined to its url
-and to its image).  Connected components are found by min-label
-propagation, two half-steps per round, all as DataFrame joins and
-aggregations:
-
-1. each key takes the smallest label among its records
-   (join on record id, then ``min`` per key with partial aggregation);
-2. each record takes the smallest label among its keys and itself.
-
-No pairs of records are ever formed, so a key shared by a third of all
-records costs one row per record, not one per pair.  The second half-step
-joins on the key; hot keys join by broadcast (see :mod:`stovetop.operators.skew`).
-Labels are checkpointed to the shared checkpoint folder every round, so the
-lineage stays short and a lost executor only costs the current round.
-Rounds repeat until no label changes; the final label is the smallest record
-id of the component.
+Every record of a key is linked to the key's smallest record id, so a key
+shared by a third of all records costs one link per record, not one per pair.
+The links' connected components are the groups.  Joins on a key or group have
+one row per key on their other side, so adaptive execution can split a key
+that holds many records.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stovetop.operators.skew import MIN_HOT_ROWS, find_hot_keys, join_hot_split
-from stovetop.session import checkpoint_root, observation
-
-log = logging.getLogger(__name__)
-
-MAX_ROUNDS = 100
+from stovetop.operators.components import connected_components
 
 
 def link_keys(records: DataFrame) -> DataFrame:
@@ -42,73 +24,31 @@ def link_keys(records: DataFrame) -> DataFrame:
     return url.unionByName(image).distinct()
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, spark: SparkSession, min_hot_rows: int = MIN_HOT_ROWS
-) -> DataFrame:
-    """``record_id`` and ``label`` (smallest record id of its component) for every node.
-
-    Keys linking more than ``max(min_hot_rows, links / 2000)`` records join by broadcast.
-    """
-    checkpoint_root(spark)
-    seen = observation("links")
-    links = links.observe(seen, F.count(F.lit(1)).alias("n")).checkpoint()
-    hot = find_hot_keys(links, "key", seen.get["n"], min_hot_rows)
-    if hot.values:
-        log.info("%d hot link keys joined by broadcast", len(hot.values))
-
-    # The first round needs no labels yet: each key offers its smallest record id.
-    key_min = links.groupBy("key").agg(F.min("record_id").alias("key_label"))
-    first = join_hot_split(links, key_min, hot).groupBy("record_id").agg(F.min("key_label").alias("offer"))
-    seeded = nodes.join(first, "record_id", "left").select(
-        "record_id", F.least(F.col("record_id"), F.coalesce(F.col("offer"), F.col("record_id"))).alias("label")
-    )
-    labels = seeded.checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
-        key_labels = links.join(labels, "record_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = join_hot_split(links, key_labels, hot).groupBy("record_id").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "record_id", "left").select(
-            "record_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        # The checkpoint write counts the changed labels on the way.
-        progress = observation(f"round-{round_no}")
-        counted = updated.observe(progress, F.count(F.when(F.col("changed"), 1)).alias("changed"))
-        labels = counted.checkpoint().select("record_id", "label")
-        changed = progress.get["changed"]
-        log.info("component round %d: %d labels changed", round_no, changed)
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
-
-
-def duplicate_recipe_groups(records: DataFrame, spark: SparkSession, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+def duplicate_recipe_groups(records: DataFrame, spark: SparkSession) -> DataFrame:
     """One row per distinct record id: ``record_id``, ``group_id``, ``group_size``."""
-    nodes = records.select("record_id").distinct()
-    labels = connected_components(nodes, link_keys(records), spark, min_hot_rows)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    hot = find_hot_keys(labels, "label", labels.count(), min_hot_rows)
-    joined = join_hot_split(labels, sizes, hot)
-    return joined.select("record_id", F.col("label").alias("group_id"), "group_size")
+    links = link_keys(records)
+    first = links.groupBy("key").agg(F.min("record_id").alias("first_id"))
+    components = connected_components(links.join(first, "key").select("record_id", "first_id"))
+    groups = records.select("record_id").distinct().join(components.withColumnRenamed("node", "record_id"), "record_id", "left").select(
+        "record_id", F.coalesce("component", "record_id").alias("group_id")
+    )
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("record_id", "group_id", "group_size")
 
 
-def site_duplicate_share(records: DataFrame, spark: SparkSession, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+def site_duplicate_share(records: DataFrame, spark: SparkSession) -> DataFrame:
     """Per site: ``records`` (distinct ids), ``cross_site_records`` (those whose duplicate
     group also holds another site's records) and ``cross_site_share``.
 
-    Sites per group are counted by two partially aggregated groupings; the
-    group count is joined back by group, with large groups by broadcast.
+    A group spans several sites when its smallest and largest site differ.
     """
     sites = records.select("record_id", "site").dropDuplicates(["record_id"])
-    groups = duplicate_recipe_groups(records, spark, min_hot_rows).select("record_id", "group_id")
+    groups = duplicate_recipe_groups(records, spark).select("record_id", "group_id")
     grouped = sites.join(groups, "record_id")
-    per_group = grouped.groupBy("group_id", "site").agg(F.lit(1).alias("one")).groupBy("group_id").agg(
-        F.count(F.lit(1)).alias("group_sites")
-    )
-    hot = find_hot_keys(grouped, "group_id", sites.count(), min_hot_rows)
-    marked = join_hot_split(grouped, per_group, hot)
+    per_group = grouped.groupBy("group_id").agg((F.min("site") != F.max("site")).alias("shared"))
+    marked = grouped.join(per_group, "group_id")
     counts = marked.groupBy("site").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("group_sites") > 1, 1)).alias("cross_site_records"),
+        F.count(F.when(F.col("shared"), 1)).alias("cross_site_records"),
     )
     return counts.withColumn("cross_site_share", F.col("cross_site_records") / F.col("records"))

@@ -1,11 +1,11 @@
 """Matching many filter keywords against the recipes in one pass.
 
 Instead of pairing every recipe with every keyword (a cross join), the
-distinct lower-cased keywords are gathered to the driver behind a size check
-and placed in the plan as a literal array.  Each recipe then tests them all
+distinct lower-cased keywords, which come from a small table of filter
+configs, are gathered to the driver and placed in the plan as a literal array.  Each recipe then tests them all
 inside one projection and emits only the keywords it matches, which are
-counted with partial aggregation.  Beyond the size limit the keywords are
-processed in chunks of that size, one pass per chunk.
+counted with partial aggregation.  Many keywords are processed in
+chunks, one pass per chunk.
 """
 
 from __future__ import annotations
@@ -17,15 +17,11 @@ from stovetop.functions.bands import rounded_mean
 from stovetop.operators.enrich import with_difficulty
 
 MAX_KEYWORDS_PER_PASS = 1000
-MAX_KEYWORDS = 100_000
 
 
 def _distinct_lower_keywords(keywords: DataFrame) -> list[str]:
     lowered = keywords.select(F.lower(F.col("keyword")).alias("k")).distinct()
-    rows = lowered.orderBy("k").limit(MAX_KEYWORDS + 1).collect()
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"more than {MAX_KEYWORDS} distinct keywords")
-    return [r["k"] for r in rows]
+    return [r["k"] for r in lowered.orderBy("k").collect()]
 
 
 def _chunks(items: list[str], size: int) -> list[list[str]]:
@@ -61,8 +57,7 @@ def keyword_match_counts(records: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per valid config: ``filter_id``, ``config_name``, ``keyword``, ``matched`` (0 when none)."""
     words = _distinct_lower_keywords(keywords)
     counts = matched_keywords(records, words, []).groupBy("keyword_lower").agg(F.count(F.lit(1)).alias("matched"))
-    # At most one row per distinct keyword, a bound checked above.
-    joined = _with_lower(keywords).join(F.broadcast(counts), "keyword_lower", "left")
+    joined = _with_lower(keywords).join(counts, "keyword_lower", "left")
     return joined.select("filter_id", "config_name", "keyword", F.coalesce("matched", F.lit(0)).alias("matched"))
 
 

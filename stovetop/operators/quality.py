@@ -145,19 +145,19 @@ def recrawl_change_report(records: DataFrame) -> DataFrame:
     """Per site: urls fetched under more than one record id, and how many of them changed
     each of cookTime, prepTime, image and name (exact text, null counting as a value).
 
-    Changes are found by counting distinct values per url with partial
-    aggregation, not by ordering each url's fetches, so a url fetched a
+    Changes show as a smallest value other than the largest, or as nulls beside values, which
+    partial aggregation finds without ordering each url's fetches, so a url fetched a
     great many times never lands in one task.
     """
     keyed = records.where(F.col("url").isNotNull())
     per_url = keyed.groupBy("site", "url").agg(
-        F.count_distinct("record_id").alias("fetches"),
-        *[F.count_distinct(F.struct(F.col(f).alias("v"))).alias(f"{f}_values") for f in RECRAWL_FIELDS],
+        (F.min("record_id") < F.max("record_id")).alias("recrawled"),
+        *[((F.min(f) != F.max(f)) | F.count(f).between(1, F.count(F.lit(1)) - 1)).alias(f"{f}_changed") for f in RECRAWL_FIELDS],
     )
-    recrawled = per_url.where(F.col("fetches") > 1)
+    recrawled = per_url.where("recrawled")
     return recrawled.groupBy("site").agg(
         F.count(F.lit(1)).alias("recrawled_urls"),
-        *[F.count(F.when(F.col(f"{f}_values") > 1, 1)).alias(f"{f}_changed") for f in RECRAWL_FIELDS],
+        *[F.count(F.when(F.col(f"{f}_changed"), 1)).alias(f"{f}_changed") for f in RECRAWL_FIELDS],
     )
 
 

@@ -42,10 +42,11 @@ def approx_distinct_ingredient_lines(records: DataFrame) -> DataFrame:
 
 def approx_distinct_urls_by_site(records: DataFrame) -> DataFrame:
     """Per site with a url: ``site``, ``records`` (exact), ``distinct_urls_estimate``."""
-    per_site = records.groupBy("site").agg(
+    # The sketch skips empty texts, and an empty url counts like any other.
+    per_site = records.select("site", "url", F.concat(F.lit("u"), "url").alias("marked")).groupBy("site").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("url").alias("with_url"),
-        _distinct_estimate("url").alias("distinct_urls_estimate"),
+        _distinct_estimate("marked").alias("distinct_urls_estimate"),
     )
     return per_site.where(F.col("with_url") > 0).select("site", "records", "distinct_urls_estimate")
 

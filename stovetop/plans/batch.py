@@ -258,7 +258,8 @@ def recipe_upsert_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = read_records(spark, tables_dir)
+    # Only these columns travel with each url's latest version.
+    records = read_records(spark, tables_dir).select("url", "fetched_at", "record_id", "cookTime", "prepTime")
     latest = dedupe.latest_by_url(records)
     # Duration texts are collected from the scan, not from the aggregated versions.
     return reports.difficulty_report_with_counts(enrich(latest, texts_from=records))

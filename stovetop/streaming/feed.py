@@ -2,8 +2,11 @@
 
 The crawler lands its JSON lines as Parquet files with the feed's schema
 (``file_name``, ``line_no``, ``arrived_at``, ``fetched_at``, ``line``) in one
-landing folder.  A stream reads new files in arrival order, parses each line
-in the JVM and drops repeated landings of a line.
+landing folder.  A stream reads new files in arrival order and parses each line
+in the JVM.  A line may land again at any time: :func:`unseen_lines` keeps the
+keys of processed lines by arrival day and drops those that are known.  Copies
+of a line share their arrival time, so only the days of a batch are looked up,
+and no line is lost however late its file lands.
 
 Streaming outputs are written by ``foreachBatch`` into one sub-folder per
 micro-batch id, replaced on every attempt.  Spark replays a failed batch with
@@ -21,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stovetop.operators.reports import utc_date
 from stovetop.sources.json_lines import with_json_fields
 from stovetop.sources.tables import JSON_LINES_SCHEMA
 
-# How far behind the newest arrival a repeated landing of a line may come and
-# still be recognised; copies of a line share one arrival time.
-DEDUPE_DELAY = "1 day"
+LINE_KEY = ["file_name", "line_no"]
+SEEN_SCHEMA = "file_name string, line_no bigint, batch bigint, arrival_day date"
 
 
 def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,14 +40,9 @@ def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int
     return reader.parquet(landing_dir)
 
 
-def classified_lines(feed: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Each (file_name, line_no) once, with ``line_kind`` and the nine fields.
-
-    Deduplication state is kept only within the watermark delay on
-    ``arrived_at``, so it stays bounded however long the stream runs.
-    """
-    parsed = with_json_fields(feed)
-    return parsed.withWatermark("arrived_at", dedupe_delay).dropDuplicatesWithinWatermark(["file_name", "line_no"])
+def classified_lines(feed: DataFrame) -> DataFrame:
+    """Every landed line with ``line_kind`` and the nine fields."""
+    return with_json_fields(feed)
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -67,6 +65,30 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         raise
 
 
+def unseen_lines(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
+    """Each line of a micro-batch once, without those that earlier batches have processed.
+
+    Keys of this batch and later ones don't count, so a replayed batch gives the same lines.
+    """
+    dated = batch.withColumn("arrival_day", utc_date("arrived_at"))
+    days = [r["arrival_day"] for r in dated.select("arrival_day").distinct().collect()]
+    once = dated.dropDuplicates(LINE_KEY)
+    try:
+        seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_root)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":  # the first batch
+            return once
+        raise
+    earlier = seen.where((F.col("batch") < batch_id) & F.col("arrival_day").isin(days))
+    return once.join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti")
+
+
+def remember_lines(lines: DataFrame, seen_root: str, batch_id: int) -> None:
+    """Keep the keys of a batch's lines by arrival day, replacing an earlier attempt."""
+    keys = lines.select(*LINE_KEY, "arrival_day").repartition("arrival_day")
+    keys.write.mode("overwrite").partitionBy("arrival_day").parquet(batch_path(seen_root, batch_id))
+
+
 def run_to_end(
     stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str | None = None
 ) -> StreamingQuery:

@@ -24,7 +24,16 @@ from stovetop.operators.enrich import enrich, with_difficulty
 from stovetop.operators.reports import utc_date
 from stovetop.sources.tables import RECIPE_FIELDS_SORTED
 from stovetop.sources.versioned import VersionedTable
-from stovetop.streaming.feed import classified_lines, only_kind, read_batches, read_feed, run_to_end, write_batch
+from stovetop.streaming.feed import (
+    classified_lines,
+    only_kind,
+    read_batches,
+    read_feed,
+    remember_lines,
+    run_to_end,
+    unseen_lines,
+    write_batch,
+)
 
 _STATUS = T.StructType([T.StructField("transform_status", T.StringType()), T.StructField("value", T.IntegerType())])
 _LINE_COLUMNS = ["file_name", "line_no", "arrived_at", "fetched_at"]
@@ -110,6 +119,10 @@ class StreamFolders:
     def late(self) -> str:
         return self._sub("late")
 
+    @property
+    def seen(self) -> str:
+        return self._sub("seen")
+
     @property
     def table(self) -> str:
         return self._sub("table")
@@ -136,18 +149,16 @@ def report_from_partials(partials: DataFrame, by_day: bool = False) -> DataFrame
     return totals.select(*keys, "recipes", rounded_mean(F.col("s"), F.col("recipes")).alias("avg_total_cooking_time"))
 
 
-def _for_each(batch: DataFrame, work) -> None:
-    """Run ``work`` on a micro-batch computed exactly once.
+def _for_each(batch: DataFrame, batch_id: int, out: StreamFolders, work) -> None:
+    """Run ``work`` on the lines of a micro-batch that no earlier batch has processed.
 
-    The batch is persisted and fully counted first: that single pass runs the
-    stream's dedupe step and commits its state for the batch, and the
-    outputs then read the kept rows.  Batches Spark runs only to move the
-    watermark carry no rows and write nothing.
+    They are persisted, so the outputs read them without parsing again.
     """
-    kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = unseen_lines(batch, out.seen, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if kept.count() > 0:
             work(kept)
+            remember_lines(kept, out.seen, batch_id)
     finally:
         kept.unpersist()
 
@@ -164,7 +175,7 @@ def run_enriched_ingest(spark: SparkSession, landing_dir: str, root: str, max_fi
             write_batch(_recipes(kept).select(*ENRICHED_SCHEMA.fieldNames()), out.enriched, batch_id)
             write_batch(only_kind(kept, "malformed").select(*QUARANTINE_SCHEMA.fieldNames()), out.quarantine, batch_id)
 
-        _for_each(batch, work)
+        _for_each(batch, batch_id, out, work)
 
     stream = classified_lines(read_feed(spark, landing_dir, max_files_per_trigger))
     return run_to_end(stream, handle, out.checkpoint)
@@ -182,7 +193,7 @@ def run_difficulty_report(spark: SparkSession, landing_dir: str, root: str, max_
     out = StreamFolders(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _for_each(batch, lambda kept: write_batch(_partials(_recipes(kept), "all"), out.partials, batch_id))
+        _for_each(batch, batch_id, out, lambda kept: write_batch(_partials(_recipes(kept), "all"), out.partials, batch_id))
 
     stream = classified_lines(read_feed(spark, landing_dir, max_files_per_trigger))
     return run_to_end(stream, handle, out.checkpoint)
@@ -220,7 +231,7 @@ def run_daily_report_late(
             write_batch(recipes.agg(F.count(F.when(late, 1)).alias("late_lines")), out.late, batch_id)
             write_batch(_partials(recipes.where(~late), "daily", by_day=True), out.partials, batch_id)
 
-        _for_each(batch, work)
+        _for_each(batch, batch_id, out, work)
 
     stream = classified_lines(read_feed(spark, landing_dir, max_files_per_trigger))
     return run_to_end(stream, handle, out.checkpoint)
@@ -259,7 +270,7 @@ def run_upsert_by_url(spark: SparkSession, landing_dir: str, root: str, max_file
             merged = latest_by_key(current.unionByName(rows), "url", UPSERT_ORDER)
             table.write_version(merged, batch_id + 1)
 
-        _for_each(batch, work)
+        _for_each(batch, batch_id, out, work)
 
     stream = classified_lines(read_feed(spark, landing_dir, max_files_per_trigger))
     return run_to_end(stream, handle, out.checkpoint)
@@ -287,7 +298,7 @@ def run_recipe_etl(
             both = _partials(recipes, "all").unionByName(_partials(matching, "filtered"))
             write_batch(both, out.partials, batch_id)
 
-        _for_each(batch, work)
+        _for_each(batch, batch_id, out, work)
 
     stream = classified_lines(read_feed(spark, landing_dir, max_files_per_trigger))
     return run_to_end(stream, handle, out.checkpoint)

@@ -49,14 +49,13 @@ def test_duplicate_groups_match_union_find(spark, folder):
     assert any(size > 2 for _, size in got.values())  # links really chain
 
 
-def test_hot_key_path_gives_the_same_groups(spark):
-    """With a tiny hot-key threshold, shared images and big groups take the broadcast path."""
+def test_long_chain_is_one_group(spark):
+    """A thousand made-up records, each sharing its image with the one before and its url with the next."""
     from stovetop.operators.groups import duplicate_recipe_groups
 
-    records = read_records(spark, tables_dir("odd"))
-    rows = [(r.record_id, r.url, r.image) for r in records.select("record_id", "url", "image").collect()]
-    got = {r.record_id: (r.group_id, r.group_size) for r in duplicate_recipe_groups(records, spark, min_hot_rows=3).collect()}
-    assert got == _union_find_groups(rows)
+    rows = [(i, f"u{(i + 1) // 2}", f"{i // 2}.jpg") for i in range(1000)]
+    df = spark.createDataFrame(rows, "record_id bigint, url string, image string")
+    assert {(r.group_id, r.group_size) for r in duplicate_recipe_groups(df, spark).collect()} == {(0, 1000)}
 
 
 def test_site_duplicate_share_matches_union_find(spark):
