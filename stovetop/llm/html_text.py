@@ -29,13 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORDS = 40_000  # invented ones, so that no word of the examples stands for a verdict
 PATH_SIZE, WORD_SIZE, HASHES, HIDDEN = 48, 12, 1 << 14, 24
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head title script style noscript template svg iframe object select option textarea button math canvas".split())
-# Start tags that end an open element of the same kind.
+# Start tags that end an open element of the same kind; any of a block ends an open paragraph.
 REPEATING = frozenset("p li dt dd tr td th option".split())
 
 PARTS = "nav menu header banner sidebar aside notice cookie consent ad ads advert sponsored promo form login search subscribe newsletter comments comment reply respond footer copyright share social related breadcrumb pagination popup widget".split()
@@ -74,7 +75,7 @@ class _Reader(HTMLParser):
         self.links = 0
         if tag == "body":  # a head that was never closed ends here
             self.above, self.unseen = [x for x in self.above if x[0] == "html"], 0
-        if tag in REPEATING and self.above and self.above[-1][0] == tag:
+        if self.above and (self.above[-1][0] == "p" or (tag in REPEATING and self.above[-1][0] == tag)):
             self._close(len(self.above) - 1)
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
@@ -231,7 +232,7 @@ class Labeller:
 @lru_cache(maxsize=1)
 def _invented_words() -> list[str]:
     rng = np.random.default_rng(3)
-    return ["".join(rng.choice(list("abcdefghilmnoprstu"), rng.integers(2, 9))) for _ in range(4000)]
+    return ["".join(rng.choice(list("abcdefghilmnoprstu"), rng.integers(2, 9))) for _ in range(WORDS)]
 
 
 def example_page(rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
@@ -239,7 +240,7 @@ def example_page(rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
     main: set[str] = set()
 
     def words(low: int, high: int, article: bool = False) -> str:
-        text = " ".join(_invented_words()[i] for i in rng.integers(0, 4000, rng.integers(low, high)))
+        text = " ".join(_invented_words()[i] for i in rng.integers(0, WORDS, rng.integers(low, high)))
         text = text.capitalize() + ("." if rng.random() < 0.8 else "")
         if article:
             main.add(text)
@@ -264,20 +265,25 @@ def example_page(rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
 
     def article() -> str:
         inner = f"<h1>{words(2, 12, True)}</h1>" if rng.random() < 0.8 else ""
-        for _ in range(rng.integers(1, 10)):
+        for _ in range(rng.integers(1, 9)):
             tag = rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "div", "td", "pre"])
             inner += f"<{tag}>{words(1, 90, True)}</{tag}>" if rng.random() < 0.9 else f"<p><b>{words(1, 60, True)}<br>"
-            inner += part() if rng.random() < 0.12 else ""
-        body = rng.choice(BODIES)
-        return str(rng.choice([f"<article>{inner}</article>", f"<article>{inner}</article>", f"<main>{inner}</main>", f'<div class="{body}">{inner}</div>', f'<div id="{body}">{inner}</div>', f"<main><article>{inner}</article></main>", f"<div>{inner}</div>", inner]))
-
-    before, after = ("".join(part() for _ in range(rng.integers(0, 5))) for _ in range(2))
+            inner += part() if rng.random() < 0.2 else ""
+        body, other = rng.choice(BODIES, 2)
+        frames = [
+            f"<article>{inner}</article>", f"<main>{inner}</main>", f"<main><article>{inner}</article></main>",
+            f'<div class="{body}">{inner}</div>', f'<div id="{body}">{inner}</div>', f'<div class="{other}-{body}">{inner}</div>',
+            f'<section class="{body}-{other}">{inner}</section>', f"<div>{inner}</div>",
+        ]
+        return frames[rng.integers(len(frames))]
+
+    before, after = ("".join(part() for _ in range(rng.integers(0, 4))) for _ in range(2))
     found = blocks(f"<html><body>{before}{article()}{after}</body></html>")
     return found, np.array([block.text in main for block in found], float)
 
 
 @lru_cache(maxsize=1)
-def trained_model(pages: int = 2_500, passes: int = 6, seed: int = 11) -> Labeller:
+def trained_model(pages: int = 3_000, passes: int = 8, seed: int = 11) -> Labeller:
     """Fit the labeller on composed pages, by steps of the Adam method."""
     rng = np.random.default_rng(seed)
     examples = [(vectors(page), labels) for page, labels in (example_page(rng) for _ in range(pages)) if page]
