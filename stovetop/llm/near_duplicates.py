@@ -42,7 +42,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stovetop.llm.words import slices, split_words, trimmed
+from stovetop.llm.words import slices, split_words, worker_caches
 from stovetop.operators.components import connected_components
 from stovetop.session import scratch_path
 
@@ -69,18 +69,14 @@ def _ranks() -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(circle, BANDS * ROWS)
 
 
-_hashes: dict[bytes, int] = {}
-
-
 def _word_hashes(words: list[bytes]) -> np.ndarray:
     """64 bits a word, from two checksums; new words are added to this worker's cache."""
-    global _hashes
-    _hashes = trimmed(_hashes)
-    found = list(map(_hashes.get, words))
+    known = worker_caches("shingles")[0]
+    found = list(map(known.get, words))
     for i, value in enumerate(found):
         if value is None:
             word = words[i]
-            found[i] = _hashes[word] = zlib.crc32(word) << 32 | zlib.crc32(word[::-1], len(word))
+            found[i] = known[word] = zlib.crc32(word) << 32 | zlib.crc32(word[::-1], len(word))
     return _mixed(np.array(found, np.uint64))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stovetop.llm.words import joined, slices, split_words, trimmed
+from stovetop.llm.words import joined, slices, split_words, worker_caches
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +121,7 @@ class PieceCodec:
             if not self.by_word:
                 found += [np.array(x, "<u4") for x in self.library.encode(part.to_pylist(), num_threads=1)]
                 continue
-            self.cache = trimmed(self.cache)
+            self.cache = worker_caches("pieces")[0]
             plain = pa.array(self.library.normalize(part.to_pylist()), pa.large_string())
             # A word begins at a space sign; runs of them, which belong together, are rare.
             simple = pc.invert(pc.match_substring_regex(plain, f"{SPACE}{SPACE}|\\x00")).to_numpy(zero_copy_only=False)

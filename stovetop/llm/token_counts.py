@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stovetop.llm.words import Words, slices, split_words, trimmed
+from stovetop.llm.words import Words, slices, split_words, worker_caches
 
 SAMPLE_ROWS = 2_000
 SAMPLE_CHARS = 20_000
@@ -52,7 +52,7 @@ class WordCounter:
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         mark = self._ids("\n")
         self.mark = mark[0] if len(mark) == 1 else None
-        self.cache: dict[bytes, int] = {b"": 0}
+        self.cache: dict[bytes, int] = {}
         parts = PROBE.replace(" ", "\n ").split("\n")
         self.by_word = self.mark is not None and self._ids(PROBE) == [i for x in parts for i in self._ids(x)]
 
@@ -85,7 +85,8 @@ class WordCounter:
                 counts[i] = len(self._ids(part[int(i)].as_py()))
             whole = part.filter(pa.array(regular))
             words = spaced_words(whole)
-            self.cache = trimmed(self.cache)
+            self.cache = worker_caches("token counts")[0]
+            self.cache[b""] = 0
             sizes = [frequent.get(x) or self.cache.get(x) for x in words.distinct]
             new = [i for i, size in enumerate(sizes) if size is None]
             for i, size in zip(new, self.lengths([words.distinct[i] for i in new]), strict=True):

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from stovetop.llm.words import joined, slices, split_words, trimmed
+from stovetop.llm.words import joined, slices, split_words, worker_caches
 
 ID = np.dtype("<u4")
 PUNCTUATION = ".,;:!?)$%&*#"
@@ -34,7 +34,7 @@ class WordEncoder:
     """Whole texts to ids, as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path, self.tokenizer = path, Tokenizer.from_file(path)
         self.cache: dict[bytes, bytes] = {}
         self.letters: dict[str, bytes] = {}
         words = [x for part in PROBE.split("\n") for x in part.split(" ")]
@@ -89,7 +89,7 @@ class WordEncoder:
                 found = [np.array(self._ids(x), ID) for x in part.to_pylist()]
                 yield np.concatenate(found), np.cumsum([0, *map(len, found)])
                 continue
-            self.cache, self.letters = trimmed(self.cache), trimmed(self.letters)
+            self.cache, self.letters = worker_caches(f"ids {self.path}", 2)
             words = split_words(part)
             values = list(map(self.cache.get, words.distinct))
             new = [i for i, x in enumerate(values) if x is None]

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stovetop.llm.words import joined, slices, split_words, trimmed
+from stovetop.llm.words import joined, slices, split_words, worker_caches
 
 MAX_ROWS = 10_000
 MAX_CHARS = 50_000
@@ -51,8 +51,6 @@ GROUPS = (
 )
 EDGE = re.compile(rb"^[^\w\x80-\xff]+|[^\w\x80-\xff]+$")
 
-_features: dict[bytes, bytes] = {}
-
 
 def _word_features(word: bytes) -> bytes:
     """The hashed features of a word, without the punctuation around it."""
@@ -66,15 +64,14 @@ def _word_features(word: bytes) -> bytes:
 
 def features(texts: pa.Array) -> list[np.ndarray]:
     """The distinct features of each text, sorted."""
-    global _features
     found = []
     for part in slices(texts):
-        _features = trimmed(_features)
+        known = worker_caches("toxicity")[0]
         words = split_words(part, "\n\t\r", keep_empty=False)
-        values = list(map(_features.get, words.distinct))
+        values = list(map(known.get, words.distinct))
         for i, value in enumerate(values):
             if value is None:
-                values[i] = _features[words.distinct[i]] = _word_features(words.distinct[i])
+                values[i] = known[words.distinct[i]] = _word_features(words.distinct[i])
         ids, starts = joined(values, words.codes, 4)
         starts = starts[words.starts].tolist()
         found += [np.unique(ids[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
@@ -117,7 +114,7 @@ def train(texts: pa.Array, labels: Sequence[int]) -> Model:
     if len(set(labels)) < 2:
         return Model(np.zeros(0, np.int64), np.zeros(0), 0.0)
     rows = features(texts)
-    _features.clear()  # the driver has other uses for the memory
+    worker_caches("")  # the driver has other uses for the memory
     counts, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for own, label in zip(rows, labels, strict=True):
         counts[own] += 1

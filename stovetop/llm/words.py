@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 800_000
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,24 @@ def joined(values: list[bytes], codes: np.ndarray, width: int) -> tuple[np.ndarr
     return taken.flatten().to_numpy(zero_copy_only=False), taken.offsets.to_numpy(zero_copy_only=False)
 
 
-def trimmed(cache: dict, limit: int = CACHE_WORDS) -> dict:
-    """A cache that has reached its limit keeps its older half: frequent words turn up first."""
-    return cache if len(cache) < limit else dict(islice(cache.items(), limit // 2))
+_owner = ""
+_caches: list[dict] = []
+
+
+def worker_caches(owner: str, count: int = 1) -> list[dict]:
+    """The caches of this worker process for one operator.
+
+    A worker serves many operators in turn, so those of the one before are dropped.  A cache
+    that has reached its limit keeps its older half: frequent words turn up first.
+    """
+    global _owner, _caches
+    if _owner != owner:
+        for cache in _caches:
+            cache.clear()
+        _owner, _caches = owner, [{} for _ in range(count)]
+    for cache in _caches:
+        if len(cache) >= CACHE_WORDS:
+            older = list(islice(cache.items(), CACHE_WORDS // 2))
+            cache.clear()
+            cache.update(older)
+    return _caches
