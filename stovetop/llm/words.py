@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
-CACHE_WORDS = 800_000
+CACHE_WORDS = 250_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, breaks: str = "\n", keep_empty: bool = True, at: str = " ") -> Words:
