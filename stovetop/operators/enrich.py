@@ -27,8 +27,12 @@ def enrich(df: DataFrame, texts_from: DataFrame | None = None) -> DataFrame:
     optionally names the frame to collect distinct duration texts from
     (see :func:`stovetop.operators.durations.attach_durations`).
     """
-    with_lines = df.withColumn("ingredientsProcessed", split_lines(F.col("ingredients")))
-    parsed = attach_durations(with_lines, DURATION_COLUMNS, texts_from=texts_from)
+    return with_total_time(df.withColumn("ingredientsProcessed", split_lines(F.col("ingredients"))), texts_from)
+
+
+def with_total_time(df: DataFrame, texts_from: DataFrame | None = None) -> DataFrame:
+    """The part of :func:`enrich` that reads only the two duration columns."""
+    parsed = attach_durations(df, DURATION_COLUMNS, texts_from=texts_from)
     total = (F.col("cookTimeProcessed.value") + F.col("prepTimeProcessed.value")).cast("int")
     return parsed.withColumn("total_cook_time", total)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stovetop.operators import dedupe, filters, groups, keywords, lines, quality, reports, sketches
-from stovetop.operators.enrich import enrich, with_difficulty, with_elapsed_total
+from stovetop.operators.enrich import enrich, with_difficulty, with_elapsed_total, with_total_time
 from stovetop.plans.jobs import run_recipe_analysis_job, run_recipe_etl_job
 from stovetop.session import observation, scratch_path
 from stovetop.sources import json_lines
@@ -262,7 +262,7 @@ def latest_difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_records(spark, tables_dir).select("url", "fetched_at", "record_id", "cookTime", "prepTime")
     latest = dedupe.latest_by_url(records)
     # Duration texts are collected from the scan, not from the aggregated versions.
-    return reports.difficulty_report_with_counts(enrich(latest, texts_from=records))
+    return reports.difficulty_report_with_counts(with_total_time(latest, texts_from=records))
 
 
 # --- jobs ---------------------------------------------------------------------------

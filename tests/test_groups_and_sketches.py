@@ -142,3 +142,10 @@ def test_approx_urls_and_quantiles(spark):
             assert v in values
             assert sum(x < v for x in values) <= q * n + 0.01 * n
             assert sum(x <= v for x in values) >= q * n - 0.01 * n
+
+
+def test_empty_url_counts_as_one(spark):
+    from stovetop.operators.sketches import approx_distinct_urls_by_site
+
+    df = spark.createDataFrame([("a", ""), ("a", None), ("b", None)], "site string, url string")
+    assert [tuple(r) for r in approx_distinct_urls_by_site(df).collect()] == [("a", 2, 1.0)]
