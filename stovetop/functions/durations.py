@@ -17,7 +17,7 @@ rounded down: minutes of the day are ``pmod(floor(r), 86400) div 60`` and
 elapsed minutes ``floor(r) div 60`` (rounding toward minus infinity).  Whole
 seconds are summed as longs; fractions are summed exactly as integer counts
 of 10^-18 seconds in scale-0 decimals.  Fraction digits past the eighteenth
-are ignored, the one place the total is not exact.
+only count as "a little more", which decides how a negative total is floored.
 
 The parse is a DataFrame transform of a few chained projections rather than
 one nested expression: each step reads the previous step's columns, so the
@@ -46,6 +46,8 @@ ISO_DURATION_PATTERN = (
 WEEK, DAY, HOUR, MINUTE, SECOND = 604800, 86400, 3600, 60, 1
 LIMIT_SECONDS = 10**9 * DAY  # magnitudes at or above this are rejected
 _FRACTION_DIGITS = 18
+# A non-zero fraction digit past those, before a unit of fixed length.
+_FINER = rf"\.[0-9]{{{_FRACTION_DIGITS},}}[1-9][0-9]*[WDHS]|T.*\.[0-9]{{{_FRACTION_DIGITS},}}[1-9][0-9]*M"
 _FRACTION_UNIT = Decimal(10**_FRACTION_DIGITS)
 
 
@@ -138,6 +140,7 @@ def _stage_totals(column: str) -> dict[str, Column]:
         _tmp(column, "whole"): whole,
         _tmp(column, "has_fraction"): F.coalesce(has_fraction, F.lit(False)),
         _tmp(column, "fraction"): F.when(has_fraction, fraction.cast("decimal(28,0)")),
+        _tmp(column, "finer"): F.when(has_fraction, F.col(_tmp(column, "body")).rlike(_FINER)),
         _tmp(column, "too_big"): too_big,
     }
 
@@ -148,7 +151,7 @@ def _stage_floor_seconds(column: str) -> dict[str, Column]:
     rest = F.pmod(fraction, unit)
     has_fraction = F.col(_tmp(column, "has_fraction"))
     fraction_seconds = F.when(has_fraction, ((fraction - rest) / unit).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-    rounds_down = has_fraction & (rest > 0)
+    rounds_down = has_fraction & ((rest > 0) | F.col(_tmp(column, "finer")))
     magnitude = F.col(_tmp(column, "whole")) + fraction_seconds
     floor_seconds = F.when(
         F.col(_tmp(column, "neg")), -magnitude - F.when(rounds_down, F.lit(1)).otherwise(F.lit(0))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stovetop.functions.text import any_line_contains, contains_ignore_case, split_lines
+from stovetop.functions.text import any_element, any_line_contains, contains_ignore_case, split_lines
 
 
 def ingredient_filter(df: DataFrame, keyword: str) -> DataFrame:
@@ -41,3 +45,18 @@ def ingredient_match_lines(df: DataFrame, keyword: str, id_column: str = "record
     if "\n" in keyword:
         return lines.where(F.lit(False))
     return lines.where(contains_ignore_case(F.col("line"), keyword))
+
+
+def records_with_line(df: DataFrame, condition: Callable[[Column], Column]) -> DataFrame:
+    """Rows where one single ingredient line meets ``condition``, with those lines as ``lines``.
+
+    ``condition`` turns a line's column into a boolean column.  Null ingredients never match.
+    """
+    pieces = split_lines(F.col("ingredients"))
+    return df.where(any_element(pieces, condition)).withColumn("lines", F.filter(pieces, condition))
+
+
+def holds_words(phrase: str) -> Callable[[Column], Column]:
+    """A condition for :func:`records_with_line`: the line contains every word of ``phrase``, in
+    any order and ignoring case.  A phrase without words holds for every line."""
+    return lambda line: reduce(and_, [contains_ignore_case(line, word) for word in phrase.split()], F.lit(True))

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stovetop.functions.durations import ERROR
+from stovetop.functions.durations import ERROR, parse_durations
 from stovetop.functions.text import is_blank
-from stovetop.operators.durations import attach_durations
 from stovetop.operators.enrich import DURATION_COLUMNS, processed_name
 from stovetop.operators.reports import utc_date
 from stovetop.sources.tables import RECIPE_FIELDS
@@ -48,7 +47,7 @@ def unpivot_durations(df: DataFrame, keep: tuple[str, ...] = ("record_id",)) ->
 
 def duration_minutes_long(df: DataFrame, wrap_days: bool = True) -> DataFrame:
     """Long form of the duration parse: ``record_id``, ``column``, ``raw``, ``status``, ``minutes``."""
-    parsed = attach_durations(unpivot_durations(df), ["raw"], wrap_days=wrap_days, suffix="Parsed")
+    parsed = parse_durations(unpivot_durations(df), ["raw"], wrap_days=wrap_days, suffix="Parsed")
     return parsed.select(
         "record_id",
         "column",
@@ -60,7 +59,7 @@ def duration_minutes_long(df: DataFrame, wrap_days: bool = True) -> DataFrame:
 
 def error_records_all_columns(df: DataFrame) -> DataFrame:
     """Every unreadable duration: ``record_id``, ``name``, ``column``, ``raw``; one row per failing column."""
-    parsed = attach_durations(unpivot_durations(df, ("record_id", "name")), ["raw"], suffix="Parsed")
+    parsed = parse_durations(unpivot_durations(df, ("record_id", "name")), ["raw"], suffix="Parsed")
     return parsed.where(F.col("rawParsed.transform_status") == ERROR).select("record_id", "name", "column", "raw")
 
 
@@ -70,18 +69,18 @@ def bad_duration_values(df: DataFrame) -> DataFrame:
     Texts compare exactly and null is one value.  Aggregation is partial
     per task before the shuffle, so a very common bad text stays cheap.
     """
-    parsed = attach_durations(unpivot_durations(df, ()), ["raw"], suffix="Parsed")
-    bad = parsed.where(F.col("rawParsed.transform_status") == ERROR)
-    return bad.groupBy("raw").agg(
+    texts = unpivot_durations(df, ()).groupBy("raw").agg(
         F.count(F.when(F.col("column") == "cookTime", 1)).alias("cook_rows"),
         F.count(F.when(F.col("column") == "prepTime", 1)).alias("prep_rows"),
     )
+    parsed = parse_durations(texts, ["raw"], suffix="Parsed")
+    return parsed.where(F.col("rawParsed.transform_status") == ERROR).drop("rawParsed")
 
 
 def day_wrap_affected(df: DataFrame) -> DataFrame:
     """Durations whose status or minutes differ between the day-wrapped and elapsed parses."""
-    both = attach_durations(unpivot_durations(df), ["raw"], wrap_days=True, suffix="Wrapped")
-    both = attach_durations(both, ["raw"], wrap_days=False, suffix="Elapsed")
+    both = parse_durations(unpivot_durations(df), ["raw"], wrap_days=True, suffix="Wrapped")
+    both = parse_durations(both, ["raw"], wrap_days=False, suffix="Elapsed")
     w, e = F.col("rawWrapped"), F.col("rawElapsed")
     differs = (w.getField("transform_status") != e.getField("transform_status")) | (
         w.getField("value").cast("bigint") != e.getField("value")
@@ -167,7 +166,7 @@ def field_validation_report(df: DataFrame) -> DataFrame:
     One pass computes every count as a single-row aggregate (partial per
     task), which is then turned into one row per field.
     """
-    parsed = attach_durations(df.select(*RECIPE_FIELDS), DURATION_COLUMNS)
+    parsed = parse_durations(df.select(*RECIPE_FIELDS), DURATION_COLUMNS)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for field in RECIPE_FIELDS:
         value = F.col(field)

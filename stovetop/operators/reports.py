@@ -1,8 +1,9 @@
 """Average-time reports by difficulty band and other groupings.
 
-Every report groups on a few keys with map-side partial aggregation (sum and
-count per task), so each task ships at most one row per group; a site or day
-holding a large share of the rows is combined locally before the shuffle.
+Duration texts repeat heavily, so every report first counts its rows per key and
+pair of duration texts, parses each pair once, and then adds up the bands.  Both
+steps aggregate partially in each task, so a site or day holding a large share of
+the rows is combined before the shuffle.
 Means are exact, rounded half up to two decimals from integer sums.
 """
 
@@ -12,49 +13,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stovetop.functions.bands import difficulty_band, rounded_mean
-from stovetop.operators.enrich import with_difficulty
+from stovetop.operators.enrich import DURATION_COLUMNS, with_difficulty, with_elapsed_total, with_total_time
 
 
-def _mean(column: str, wide: bool = False):
-    value = F.col(column).cast("decimal(38,0)") if wide else F.col(column)
-    return rounded_mean(F.sum(value), F.count(F.col(column))).alias("avg_total_cooking_time")
+def _per_duration(records: DataFrame, keys: list[str]) -> DataFrame:
+    """``n`` records per ``keys`` and pair of duration texts."""
+    return records.groupBy(*keys, *DURATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
 
-def average_by(enriched: DataFrame, keys: list[str], with_count: bool = True) -> DataFrame:
-    """Recipes and rounded mean ``total_cook_time`` per ``keys`` plus difficulty band."""
-    banded = with_difficulty(enriched)
-    aggs = [F.count(F.lit(1)).alias("recipes")] if with_count else []
+def _mean(column: str, kind: str = "bigint"):
+    return rounded_mean(F.sum(F.col(column).cast(kind) * F.col("n")), F.sum("n")).alias("avg_total_cooking_time")
+
+
+def average_by(records: DataFrame, keys: list[str], with_count: bool = True) -> DataFrame:
+    """Recipes and rounded mean total time per ``keys`` plus difficulty band."""
+    banded = with_difficulty(with_total_time(_per_duration(records, keys)))
+    aggs = [F.sum("n").alias("recipes")] if with_count else []
     return banded.groupBy(*keys, "difficulty").agg(*aggs, _mean("total_cook_time"))
 
 
-def difficulty_report(enriched: DataFrame) -> DataFrame:
+def difficulty_report(records: DataFrame) -> DataFrame:
     """``difficulty``, ``avg_total_cooking_time``: the main report, at most three rows."""
-    return average_by(enriched, [], with_count=False)
+    return average_by(records, [], with_count=False)
 
 
-def difficulty_report_with_counts(enriched: DataFrame) -> DataFrame:
+def difficulty_report_with_counts(records: DataFrame) -> DataFrame:
     """``difficulty``, ``recipes``, ``avg_total_cooking_time``."""
-    return average_by(enriched, [])
+    return average_by(records, [])
 
 
-def difficulty_report_elapsed(with_elapsed: DataFrame) -> DataFrame:
-    """The difficulty report on true elapsed minutes (``elapsed_total``); means may be negative."""
-    banded = with_elapsed.withColumn("difficulty", difficulty_band(F.col("elapsed_total")))
-    return banded.groupBy("difficulty").agg(F.count(F.lit(1)).alias("recipes"), _mean("elapsed_total", wide=True))
+def difficulty_report_elapsed(records: DataFrame) -> DataFrame:
+    """The difficulty report on true elapsed minutes; means may be negative."""
+    timed = with_elapsed_total(_per_duration(records, []))
+    banded = timed.withColumn("difficulty", difficulty_band(F.col("elapsed_total")))
+    return banded.groupBy("difficulty").agg(F.sum("n").alias("recipes"), _mean("elapsed_total", "decimal(18,0)"))
 
 
-def difficulty_distribution(enriched: DataFrame) -> DataFrame:
+def difficulty_distribution(records: DataFrame) -> DataFrame:
     """Per band: ``recipes``, ``share`` of all rows and ``bad_duration_rows``.
 
     The total row count comes from a window over the (at most three) band
     rows, not from a second pass over the data.
     """
-    banded = with_difficulty(enriched)
+    banded = with_difficulty(with_total_time(_per_duration(records, [])))
     bad = (F.col("cookTimeProcessed.transform_status") == "ERROR") | (
         F.col("prepTimeProcessed.transform_status") == "ERROR"
     )
     per_band = banded.groupBy("difficulty").agg(
-        F.count(F.lit(1)).alias("recipes"), F.count(F.when(bad, 1)).alias("bad_duration_rows")
+        F.sum("n").alias("recipes"), F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("bad_duration_rows")
     )
     total = F.sum("recipes").over(Window.partitionBy(F.lit(1)))
     return per_band.select("difficulty", "recipes", (F.col("recipes") / total).alias("share"), "bad_duration_rows")
@@ -73,16 +79,16 @@ def publish_month(date_text: str = "datePublished"):
     return F.when(exact, F.substring(text, 1, 7))
 
 
-def daily_fetch_report(enriched: DataFrame) -> DataFrame:
+def daily_fetch_report(records: DataFrame) -> DataFrame:
     """Per UTC fetch day and band: recipes and rounded mean total time."""
-    return average_by(enriched.withColumn("fetch_date", utc_date("fetched_at")), ["fetch_date"])
+    return average_by(records.withColumn("fetch_date", utc_date("fetched_at")), ["fetch_date"])
 
 
-def publish_month_report(enriched: DataFrame) -> DataFrame:
+def publish_month_report(records: DataFrame) -> DataFrame:
     """Per publication month (null when the date is not a real ``yyyy-MM-dd``) and band."""
-    return average_by(enriched.withColumn("month", publish_month()), ["month"])
+    return average_by(records.withColumn("month", publish_month()), ["month"])
 
 
-def site_difficulty_report(enriched: DataFrame) -> DataFrame:
+def site_difficulty_report(records: DataFrame) -> DataFrame:
     """Per site and band: recipes and rounded mean total time."""
-    return average_by(enriched, ["site"])
+    return average_by(records, ["site"])

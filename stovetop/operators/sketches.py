@@ -11,9 +11,9 @@ small sketch per group before the shuffle, however skewed the groups are:
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``)
   with accuracy 1000, a rank error of at most 0.1 % of the group, well
   inside a 1 % bound; the returned values occur in the data;
-* frequent lines are counted exactly with partial aggregation (zero error,
-  spilling to disk as needed, so memory stays bounded) and reported above
-  the midpoint of the allowed support band.
+* frequent lines use Spark's frequent-items sketch (``approx_top_k``) with
+  65,536 tracked lines, an error of at most 0.01 % of all lines, and are
+  reported above the midpoint of the allowed support band.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stovetop.operators.enrich import with_difficulty
-from stovetop.operators.lines import line_counts, normalized_lines
+from stovetop.operators.lines import normalized_lines
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 1000
+TRACKED_LINES = 1 << 16
 
 
 def _distinct_estimate(column: str):
@@ -65,11 +66,9 @@ def frequent_ingredient_lines(records: DataFrame, support: float = 0.001, floor:
     """Lines whose share of all normalized lines is at least ``support``: ``line``, ``occurrences_estimate``.
 
     Lines below ``floor`` never appear; the cut sits halfway between the two.
-    The total line count is one scalar computed by its own aggregation.
     """
-    total = normalized_lines(records).count()
-    cut = (support + floor) / 2 * total
-    counts = line_counts(records)
-    return counts.where(F.col("occurrences") >= F.lit(cut)).select(
-        "line", F.col("occurrences").alias("occurrences_estimate")
+    sketch = F.expr(f"approx_top_k(line, {round(1 / floor)}, {TRACKED_LINES})")
+    found = normalized_lines(records).agg(F.count(F.lit(1)).alias("total"), sketch.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.col("total") * ((support + floor) / 2)).select(
+        F.col("item").alias("line"), F.col("count").alias("occurrences_estimate")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stovetop.operators import dedupe, filters, groups, keywords, lines, quality, reports, sketches
-from stovetop.operators.enrich import enrich, with_difficulty, with_elapsed_total, with_total_time
+from stovetop.operators.enrich import enrich, with_difficulty
 from stovetop.plans.jobs import run_recipe_analysis_job, run_recipe_etl_job
 from stovetop.session import observation, scratch_path
 from stovetop.sources import json_lines
@@ -38,13 +38,18 @@ def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_lines.json_scan(read_json_lines(spark, tables_dir))
 
 
-def json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed lines, written to a side folder; the count is logged from the write itself."""
+def json_files_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The recipes of a JSON-lines text file, or of a folder of them."""
+    return json_lines.file_recipes(json_lines.read_json_files(spark, path))
+
+
+def json_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Malformed lines, written to ``path`` (default: a new scratch folder); the count is logged from the write itself."""
     bad = json_lines.json_quarantine(read_json_lines(spark, tables_dir))
     seen = observation("malformed")
-    path = scratch_path(spark, "quarantine")
+    path = path or scratch_path(spark, "quarantine")
     write_parquet(bad.observe(seen, F.count(F.lit(1)).alias("malformed")), path)
-    log.warning("quarantined %d malformed lines", seen.get["malformed"])
+    log.warning("quarantined %d malformed lines to %s", seen.get["malformed"], path)
     return spark.read.parquet(path)
 
 
@@ -108,6 +113,12 @@ def ingredient_match_lines(spark: SparkSession, tables_dir: str, keyword: str =
     return filters.ingredient_match_lines(read_records(spark, tables_dir), keyword)
 
 
+def ingredient_line_words(spark: SparkSession, tables_dir: str, phrase: str = "ground beef") -> DataFrame:
+    """Recipes where one single ingredient line holds all words of ``phrase``, with those lines."""
+    found = filters.records_with_line(read_records(spark, tables_dir), filters.holds_words(phrase))
+    return found.select("record_id", "name", "ingredients", "lines")
+
+
 def threshold_filter(spark: SparkSession, tables_dir: str, value: int = 20) -> DataFrame:
     return filters.threshold_filter(_enriched(spark, tables_dir), "total_cook_time", value).select(
         "record_id", "total_cook_time"
@@ -153,11 +164,15 @@ def day_wrap_affected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.day_wrap_affected(read_records(spark, tables_dir))
 
 
-def duration_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes accepted rows to a clean table and rejected rows to a quarantine table;
-    returns the quarantine."""
+def duration_quarantine(
+    spark: SparkSession, tables_dir: str, clean_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Writes accepted rows to a clean table and rejected rows to a quarantine table, by default in
+    new scratch folders whose paths are logged; returns the quarantine."""
     accepted, rejected = quality.duration_split(_enriched(spark, tables_dir))
-    clean_path, quarantine_path = scratch_path(spark, "clean"), scratch_path(spark, "duration-quarantine")
+    clean_path = clean_path or scratch_path(spark, "clean")
+    quarantine_path = quarantine_path or scratch_path(spark, "duration-quarantine")
+    log.info("clean recipes go to %s, the others to %s", clean_path, quarantine_path)
     write_parquet(accepted, clean_path)
     write_parquet(rejected, quarantine_path)
     return spark.read.parquet(quarantine_path)
@@ -167,31 +182,31 @@ def duration_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.difficulty_report(_enriched(spark, tables_dir))
+    return reports.difficulty_report(read_records(spark, tables_dir))
 
 
 def ingredient_difficulty_report(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    return reports.difficulty_report(enrich(filters.ingredient_filter(read_records(spark, tables_dir), keyword)))
+    return reports.difficulty_report(filters.ingredient_filter(read_records(spark, tables_dir), keyword))
 
 
 def difficulty_report_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.difficulty_report_elapsed(with_elapsed_total(read_records(spark, tables_dir)))
+    return reports.difficulty_report_elapsed(read_records(spark, tables_dir))
 
 
 def difficulty_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.difficulty_distribution(_enriched(spark, tables_dir))
+    return reports.difficulty_distribution(read_records(spark, tables_dir))
 
 
 def daily_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_fetch_report(_enriched(spark, tables_dir))
+    return reports.daily_fetch_report(read_records(spark, tables_dir))
 
 
 def site_difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.site_difficulty_report(_enriched(spark, tables_dir))
+    return reports.site_difficulty_report(read_records(spark, tables_dir))
 
 
 def publish_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.publish_month_report(_enriched(spark, tables_dir))
+    return reports.publish_month_report(read_records(spark, tables_dir))
 
 
 def top_ingredient_lines(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -201,7 +216,7 @@ def top_ingredient_lines(spark: SparkSession, tables_dir: str, k: int = 100) ->
 def report_csv_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the all-recipes report as one CSV file and reads it back."""
     path = scratch_path(spark, "report.csv")
-    write_report_csv(reports.difficulty_report(_enriched(spark, tables_dir)), path)
+    write_report_csv(reports.difficulty_report(read_records(spark, tables_dir)), path)
     return read_report_csv(spark, path)
 
 
@@ -260,9 +275,7 @@ def recipe_upsert_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Only these columns travel with each url's latest version.
     records = read_records(spark, tables_dir).select("url", "fetched_at", "record_id", "cookTime", "prepTime")
-    latest = dedupe.latest_by_url(records)
-    # Duration texts are collected from the scan, not from the aggregated versions.
-    return reports.difficulty_report_with_counts(with_total_time(latest, texts_from=records))
+    return reports.difficulty_report_with_counts(dedupe.latest_by_url(records))
 
 
 # --- jobs ---------------------------------------------------------------------------

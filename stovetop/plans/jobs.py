@@ -26,7 +26,7 @@ from stovetop.functions.text import any_line_contains
 from stovetop.operators.enrich import enrich, with_difficulty
 from stovetop.session import observation
 from stovetop.sources.filter_configs import DEFAULT_KEYWORD, resolve_keyword
-from stovetop.sources.json_lines import with_json_fields
+from stovetop.sources.json_lines import read_json_files, with_json_fields
 from stovetop.sources.sinks import write_parquet, write_report_csv
 from stovetop.sources.tables import RECIPE_FIELDS_SORTED, read_json_lines
 
@@ -63,9 +63,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     lines carry their fields instead, so the dedupe shuffle moves each line's
     content once.
     """
+    return _classified(lines).dropDuplicates(["file_name", "line_no"])
+
+
+def _classified(lines: DataFrame) -> DataFrame:
     classified = with_json_fields(lines.select("file_name", "line_no", "line"))
-    slim = classified.withColumn("line", F.when(F.col("line_kind") == "malformed", F.col("line")))
-    return slim.dropDuplicates(["file_name", "line_no"])
+    return classified.withColumn("line", F.when(F.col("line_kind") == "malformed", F.col("line")))
+
+
+def _job_lines(spark: SparkSession, tables_dir: str | None, input_path: str | None) -> DataFrame:
+    """The classified lines of the landed feed, or of the text files at ``input_path``."""
+    if input_path is None:
+        return classify_lines(read_json_lines(spark, tables_dir))
+    return _classified(read_json_files(spark, input_path))
 
 
 def quarantine_lines(classified: DataFrame, path: str) -> int:
@@ -131,15 +141,22 @@ def _write_reports(spark: SparkSession, reports: DataFrame, outputs: JobOutputs)
     return written
 
 
-def run_recipe_etl_job(spark: SparkSession, tables_dir: str, output_root: str, filter_id: int | None = None) -> DataFrame:
+def run_recipe_etl_job(
+    spark: SparkSession, tables_dir: str | None, output_root: str, filter_id: int | None = None,
+    input_path: str | None = None, keyword: str | None = None,
+) -> DataFrame:
     """The main job; returns the rows of the two written reports.
 
     Columns ``report``, ``difficulty``, ``avg_total_cooking_time``.  An
-    invalid config raises before anything is written.
+    invalid config raises before anything is written.  ``input_path`` names a
+    JSON-lines text file, or a folder of them, to read instead of the landed
+    feed, and ``keyword`` replaces the config; with both, ``tables_dir`` is not
+    read and may be None.
     """
-    keyword = resolve_keyword(spark, tables_dir, filter_id)
+    if keyword is None:
+        keyword = resolve_keyword(spark, tables_dir, filter_id)
     outputs = JobOutputs(output_root)
-    classified = classify_lines(read_json_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _job_lines(spark, tables_dir, input_path).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine_lines(classified, outputs.quarantine)
         recipes = enrich(classified.where(F.col("line_kind") == "parsed").select("file_name", "line_no", *RECIPE_FIELDS_SORTED))
@@ -152,14 +169,17 @@ def run_recipe_etl_job(spark: SparkSession, tables_dir: str, output_root: str, f
     return reports.select("report", "difficulty", "avg_total_cooking_time")
 
 
-def run_recipe_analysis_job(spark: SparkSession, tables_dir: str, output_root: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+def run_recipe_analysis_job(
+    spark: SparkSession, tables_dir: str | None, output_root: str, keyword: str = DEFAULT_KEYWORD, input_path: str | None = None
+) -> DataFrame:
     """The ad hoc job; returns the written reports plus a 'count' row.
 
     Columns ``report``, ``difficulty``, ``avg_total_cooking_time``,
     ``recipes``.  The 'count' row holds the number of matching recipes.
+    ``input_path`` is as in :func:`run_recipe_etl_job`.
     """
     outputs = JobOutputs(output_root)
-    classified = classify_lines(read_json_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _job_lines(spark, tables_dir, input_path).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         recipes = enrich(classified.where(F.col("line_kind") == "parsed").select("file_name", "line_no", *RECIPE_FIELDS_SORTED))
         _show_cook_time_errors(recipes, 20)

@@ -18,13 +18,6 @@ from pyspark.sql import Observation, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    """Whether :func:`checkpoint_root` can name a folder (set, or a local-mode session)."""
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    return bool(configured) or sc.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set up on the SparkContext.
 

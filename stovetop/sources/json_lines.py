@@ -21,7 +21,7 @@ and other values give their compact JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,8 +74,26 @@ def with_json_fields(df: DataFrame, text_column: str = "line", fields: tuple[str
     kind = F.when(is_blank(text), F.lit("blank")).when(well_formed, F.lit("parsed")).otherwise(F.lit("malformed"))
     with_kind = with_doc.withColumn("line_kind", kind)
     record = F.col(parsed_name).getItem(0)
-    values = {f: F.when(F.col("line_kind") == "parsed", record.getField(f)) for f in fields}
-    return with_kind.withColumns(values).drop(parsed_name, stamp_name)
+    values = [F.when(F.col("line_kind") == "parsed", record.getField(f)).alias(f) for f in fields]
+    # A filter on the kind cannot be pushed below a generator, where it would parse each line again.
+    return with_kind.select(*df.columns, F.inline(F.array(F.struct("line_kind", *values))))
+
+
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a JSON-lines text file, or of a folder of them: ``file_name``, ``line_no``, ``line``.
+
+    A line ends at a line feed, a carriage return or both.  ``line_no`` rises within a file but
+    has gaps.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
+
+
+def file_recipes(lines: DataFrame) -> DataFrame:
+    """The nine fields of every well-formed line, equal lines giving a row each."""
+    return with_json_fields(lines.select("line")).where(F.col("line_kind") == "parsed").select(*RECIPE_FIELDS_SORTED)
 
 
 def json_scan(lines: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ CASES = [
     ("P0Y", ("SUCCESS", 0), ("SUCCESS", 0)),
     ("-PT5M", ("SUCCESS", 1435), ("SUCCESS", -5)),
     ("-PT30S", ("SUCCESS", 1439), ("SUCCESS", -1)),
+    ("-PT0.0000000000000000001S", ("SUCCESS", 1439), ("SUCCESS", -1)),
+    ("-PT0.0000000000000000001M", ("SUCCESS", 1439), ("SUCCESS", -1)),
+    ("-P0.0000000000000000001M", ("SUCCESS", 0), ("ERROR", 0)),
     ("P", ("ERROR", 0), ("ERROR", 0)),
     ("pt5m", ("ERROR", 0), ("ERROR", 0)),
     ("PT5M1H", ("ERROR", 0), ("ERROR", 0)),
@@ -97,18 +100,6 @@ def test_matches_exact_parser(spark, values):
     assert got == want
 
 
-def test_lookup_and_row_wise_parse_agree(spark):
-    from stovetop.functions.durations import parse_durations
-    from stovetop.operators.durations import attach_durations
-    from stovetop.sources.tables import read_records
-    from tests.conftest import tables_dir
-
-    records = read_records(spark, tables_dir("odd")).select("record_id", "cookTime", "prepTime")
-    looked_up = attach_durations(records).select("record_id", "cookTimeProcessed", "prepTimeProcessed")
-    row_wise = parse_durations(records).select("record_id", "cookTimeProcessed", "prepTimeProcessed")
-    assert looked_up.exceptAll(row_wise).count() == 0 and row_wise.exceptAll(looked_up).count() == 0
-
-
 def test_duration_quarantine_against_exact_parser(spark):
     from collections import Counter
 

@@ -40,22 +40,33 @@ def test_no_python_worker(spark, name):
         assert python_node not in plan
 
 
-def test_report_reads_two_columns_and_shuffles_once(spark):
+def test_report_reads_two_columns_and_shuffles_only_grouped_rows(spark):
     df = batch.difficulty_report(spark, tables_dir("sf0.001"))
     text = _plan(df)
     assert "ReadSchema: struct<cookTime:string,prepTime:string>" in _formatted(spark, df)
-    shuffles = text.count("Exchange hashpartitioning") + text.count("Exchange SinglePartition")
-    assert shuffles == 1, text
-    assert "BroadcastHashJoin" in text  # the parsed-duration lookup joins without a shuffle
+    # One shuffle of distinct duration pairs and one of bands, each behind a partial aggregate.
+    assert text.count("Exchange hashpartitioning") == 2 and "Exchange SinglePartition" not in text, text
+    assert text.count("partial_count(1)") == 1 and "Join" not in text
+
+
+def test_building_a_report_runs_no_job_and_scans_once(spark):
+    spark.sparkContext.setJobGroup("building", "plans only")
+    df = batch.ingredient_difficulty_report(spark, tables_dir("sf0.001"))
+    text = _plan(df)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert text.count("FileScan") == 1
 
 
 def test_keyword_filter_runs_before_enrichment(spark):
-    df = batch.ingredient_filter(spark, tables_dir("sf0.001"))
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    # The keyword test reads the raw text, so the filter sits on the scan's side of the lookup joins.
-    join_at = text.find("Join")
-    filter_at = text.find("Filter")
-    assert filter_at > join_at >= 0
+    text = batch.ingredient_filter(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert text.find("Filter") > text.find("Generate") >= 0  # on the scan's side of the parse
+
+
+@pytest.mark.parametrize("name", ["json_scan", "unknown_field_report", "ingest_audit"])
+def test_each_line_is_parsed_once(spark, name):
+    df = getattr(batch, name)(spark, tables_dir("sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
 
 
 def test_samples_are_per_task_top_k(spark):

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from stovetop.session import checkpoint_root, has_checkpoint_root, scratch_path
+from stovetop.session import checkpoint_root, scratch_path
 
 
 def test_scratch_paths_live_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     configured = spark.conf.get("spark.checkpoint.dir")
-    assert has_checkpoint_root(spark)
     assert configured.rstrip("/").split("/")[-1] in root
     first, second = scratch_path(spark, "report"), scratch_path(spark, "report")
     assert first.startswith(root.rstrip("/")) and first != second
