@@ -6,15 +6,20 @@ returns one row per document, page, vector or piece.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stovetop.llm import (
+    centroids,
     html_text,
+    merkle,
     near_duplicates,
     packing,
     piece_codec,
     quality,
+    quality_classifier,
     token_archive,
     token_counts,
     toxicity,
@@ -28,6 +33,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
+UPPER, LOWER = string.ascii_uppercase, string.ascii_lowercase
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +104,34 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the embeddings of a label that point almost the same way."""
     return vector_duplicates.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def manifest_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign all documents and check each against the root, a fifth of them with their texts lower-cased."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = merkle.leaf_digest(*fields[:-1], F.translate("text", UPPER, LOWER))
+    rows = table(spark, tables_dir, "documents").select(
+        "doc_id", "source", merkle.leaf_digest(*fields).alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, changed).alias("changed"),
+    )
+    signed = merkle.manifest(rows, group="source", order="doc_id", leaf="leaf")
+    return signed.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof(F.col("path")), 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every embedding to one of 16 centroids, in whole numbers."""
+    return centroids.clustered(table(spark, tables_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the held-out third."""
+    documents, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    seen = ~quality_classifier.held_out(F.col("doc_id"))
+    model = quality_classifier.fit(documents.where(seen), labels.where(seen))
+    scored = documents.select(
+        "doc_id", quality_classifier.held_out(F.col("doc_id")).alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality_classifier.THRESHOLD).cast("int"))
