@@ -18,8 +18,6 @@ places.  An empty table stays empty.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,27 +32,30 @@ def leaf_digest(*fields: Column) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(x), F.lit(":"), x), F.lit("-")) for x in texts)), 256)
 
 
+def _text(digests: Column) -> Column:
+    """Digests are kept as bytes, which take half the room of the text that is hashed."""
+    return F.lower(F.hex(digests))
+
+
 def folded(leaf: Column, path: Column) -> Column:
     """The root that follows from a leaf and the siblings on its ``path``."""
-    return F.aggregate(path, leaf, lambda digest, step: F.sha2(F.concat(step["left"], digest, step["right"]), 256))
+    return F.aggregate(path, leaf, lambda digest, step: F.sha2(F.concat(_text(step["left"]), digest, _text(step["right"])), 256))
 
 
 def proof(path: Column) -> Column:
     """The siblings' digests on a ``path``, level by level and left to right, as one text."""
-    return F.array_join(F.transform(path, lambda step: F.concat(step["left"], step["right"])), "")
+    return F.array_join(F.transform(path, lambda step: _text(F.concat(step["left"], step["right"]))), "")
 
 
-def _numbered(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
-    """``rows`` with their ``place`` in their ``tree``, from 0, and the tree's number of ``nodes``."""
-    dealt = rows.repartitionByRange("tree", *order).withColumn("range", F.spark_partition_id())
-    dealt = scratch.save(dealt, "merkle-ranges")
+def _numbered(dealt: DataFrame) -> DataFrame:
+    """Rows dealt by range, with their ``place`` in their ``tree``, from 0, and the tree's number of ``nodes``."""
     own = Window.partitionBy("tree")
     counts = dealt.groupBy("tree", "range").count().select(
         "tree", "range", F.sum("count").over(own).alias("nodes"), (F.sum("count").over(own.orderBy("range")) - F.col("count")).alias("before")
     )
-    within = F.row_number().over(Window.partitionBy("tree", "range").orderBy(*order)) - 1
+    within = F.row_number().over(Window.partitionBy("tree", "range").orderBy("order", "digest")) - 1
     placed = dealt.withColumn("within", within).join(counts, ["tree", "range"])
-    return placed.withColumn("place", F.col("before") + F.col("within")).drop("range", "before", "within")
+    return placed.withColumn("place", F.col("before") + F.col("within")).drop("range", "before", "within", "order")
 
 
 def _siblings(place: Column, nodes: Column, fanout: int) -> Column:
@@ -72,24 +73,29 @@ def _joined(level: DataFrame, fanout: int) -> DataFrame:
     arrived = sent.groupBy("tree", "place").agg(F.sort_array(F.collect_list(F.struct("sender", "digest"))).alias("siblings"))
 
     def side(keep) -> Column:
-        return F.array_join(F.filter("siblings", lambda s: keep(s["sender"], F.col("place")))["digest"], "")
+        kept = F.filter("siblings", lambda s: keep(s["sender"], F.col("place")))
+        return F.aggregate(kept, F.lit(b""), lambda digests, s: F.concat(digests, s["digest"]))
 
     both = level.join(arrived, ["tree", "place"], "left")
     return both.withColumns(
-        {name: F.coalesce(side(keep), F.lit("")) for name, keep in (("left", lambda a, b: a < b), ("right", lambda a, b: a > b))}
+        {name: F.coalesce(side(keep), F.lit(b"")) for name, keep in (("left", lambda a, b: a < b), ("right", lambda a, b: a > b))}
     ).drop("siblings")
 
 
 def _grown(leaves: DataFrame, fanout: int, scratch: Scratch) -> list[DataFrame]:
     """The levels of all trees, leaves first; a tree ends on the level where it has one node."""
-    levels = []
+    read = scratch.save(leaves, "merkle-leaves")  # dealing by range looks at all rows twice
+    dealt = scratch.save(read.repartitionByRange("tree", "order", "digest").withColumn("range", F.spark_partition_id()), "merkle-ranges")
+    scratch.drop(read)
+    level, levels = _numbered(dealt), []
     while True:
-        levels.append(scratch.save(_joined(leaves, fanout), "merkle-level"))
+        levels.append(scratch.save(_joined(level, fanout), "merkle-level"))
+        scratch.drop(dealt)
         if (levels[-1].agg(F.max("nodes")).first()[0] or 0) <= 1:
             return levels
-        leaves = levels[-1].where((F.col("nodes") > 1) & (F.col("place") % fanout == 0)).select(
+        level = levels[-1].where((F.col("nodes") > 1) & (F.col("place") % fanout == 0)).select(
             "tree", F.floor(F.col("place") / fanout).alias("place"), F.ceil(F.col("nodes") / fanout).alias("nodes"),
-            F.sha2(F.concat("left", "digest", "right"), 256).alias("digest"),
+            F.unhex(F.sha2(_text(F.concat("left", "digest", "right")), 256)).alias("digest"),
         )
 
 
@@ -121,21 +127,22 @@ def manifest(rows: DataFrame, group: str, order: str, leaf: str, fanout: int = F
     """``rows`` with the root of their group (``subroot``), that of all groups (``root``) and the
     ``path`` between leaf and root: the texts of the siblings to the ``left`` and ``right`` per level.
 
-    ``leaf`` names the column that holds each row's digest; groups are told apart and ordered by their
+    ``leaf`` names the column that holds each row's digest as hexadecimal text; groups are told apart and ordered by their
     texts.  The new columns replace others of their names.
     """
     scratch = Scratch(rows.sparkSession)
     # Null sorts first, and a text in UTF-8 order behind it.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    own = F.struct(*(F.col(f"`{c}`") for c in rows.columns))
-    leaves = rows.select(tree.alias("tree"), F.col(order).alias("order"), F.col(leaf).alias("digest"), own.alias("row"))
-    levels = _grown(_numbered(leaves, ["order", "digest"], scratch).drop("order"), fanout, scratch)
-
-    groups = _roots(levels).select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
-    upper = _grown(_numbered(groups, ["group"], scratch), fanout, scratch)
-    root = _roots(upper).first()
-    top = rows.sparkSession.createDataFrame([("", [])], "tree string, path array<struct<left: string, right: string>>")
-    above = _with_paths(upper, top, fanout).select(F.col("group").alias("tree"), F.col("digest").alias("subroot"), "path")
+    kept = [c for c in rows.columns if c not in ("subroot", "root", "path")]
+    own = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in kept if c != leaf))
+    leaves = rows.select(tree.alias("tree"), F.col(order).alias("order"), F.unhex(leaf).alias("digest"), own.alias("row"))
+    levels = _grown(leaves, fanout, scratch)
+
+    groups = _roots(levels).select(F.lit("").alias("tree"), F.col("tree").alias("group"), F.col("tree").alias("order"), "digest")
+    upper = _grown(groups, fanout, scratch)
+    root = _roots(upper).select(_text(F.col("digest"))).first()
+    top = rows.sparkSession.createDataFrame([("", [])], "tree string, path array<struct<left: binary, right: binary>>")
+    above = _with_paths(upper, top, fanout).select(F.col("group").alias("tree"), _text(F.col("digest")).alias("subroot"), "path")
     found = _with_paths(levels, above, fanout)
-    kept = [F.col(f"row.`{c}`") for c in rows.columns if c not in ("subroot", "root", "path")]
-    return found.select(*kept, "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"), "path")
+    columns = [(_text(F.col("digest")) if c == leaf else F.col(f"row.`{c}`")).alias(c) for c in kept]
+    return found.select(*columns, "subroot", F.lit(root[0] if root else None).cast("string").alias("root"), "path")

@@ -66,7 +66,7 @@ def test_a_changed_row_does_not_fold_to_the_root(spark):
 
 
 def test_few_rows(spark):
-    one = spark.createDataFrame([(1, "a", "digest")], "doc_id long, source string, leaf string")
+    one = spark.createDataFrame([(1, "a", "ab" * 32)], "doc_id long, source string, leaf string")
     r = merkle.manifest(one, "source", "doc_id", "leaf").first()
-    assert (r.subroot, r.root, r.path) == ("digest", "digest", [])
+    assert (r.subroot, r.root, r.path) == ("ab" * 32, "ab" * 32, [])
     assert merkle.manifest(one.limit(0), "source", "doc_id", "leaf").count() == 0
