@@ -48,6 +48,11 @@ def normalize_line(text: Column) -> Column:
     return F.lower(trim_unicode(text))
 
 
+def words(text: Column) -> Column:
+    """The lower-cased words of a text in order: longest runs of letters and combining marks."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}]+)"))
+
+
 def contains_ignore_case(text: Column, keyword: str) -> Column:
     """Literal, case-insensitive substring test (no pattern characters).
 

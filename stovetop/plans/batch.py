@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stovetop.operators import dedupe, filters, groups, keywords, lines, quality, reports, sketches
+from stovetop.operators import catalog, dedupe, estimates, filters, groups, history, keywords, kitchen, lines, quality, repair, reports, sketches
 from stovetop.operators.enrich import enrich, with_difficulty
-from stovetop.plans.jobs import run_recipe_analysis_job, run_recipe_etl_job
+from stovetop.plans.jobs import run_recipe_analysis_job, run_recipe_catalog_job, run_recipe_etl_job
 from stovetop.session import observation, scratch_path
 from stovetop.sources import json_lines
 from stovetop.sources.filter_configs import DEFAULT_KEYWORD, valid_keywords, validate_configs
+from stovetop.sources.parted import PartedTable
 from stovetop.sources.sinks import read_report_csv, write_parquet, write_report_csv
-from stovetop.sources.tables import RECORDS_SCHEMA, read_filters, read_json_lines, read_records
+from stovetop.sources.tables import RECORDS_SCHEMA, read_filters, read_json_lines, read_kitchen_recipes, read_records
 from stovetop.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -178,6 +179,33 @@ def duration_quarantine(
     return spark.read.parquet(quarantine_path)
 
 
+def duration_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.repaired_durations(read_records(spark, tables_dir))
+
+
+def cook_time_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cooking minutes for records whose own can't be read, learned from timed recipes."""
+    estimator = estimates.fit_minutes(read_kitchen_recipes(spark, tables_dir))
+    return estimates.estimated_cook_times(dedupe.dedupe_records(read_records(spark, tables_dir)), estimator)
+
+
+def difficulty_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest band of records with an unreadable time, learned from timed recipes."""
+    estimator = estimates.fit_bands(read_kitchen_recipes(spark, tables_dir))
+    return estimates.estimated_bands(dedupe.dedupe_records(read_records(spark, tables_dir)), estimator)
+
+
+# --- amounts and ingredients ----------------------------------------------------
+
+
+def rescale_servings(spark: SparkSession, tables_dir: str, servings: int = 4) -> DataFrame:
+    return kitchen.rescaled_lines(read_records(spark, tables_dir), servings)
+
+
+def keyword_companions(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    return kitchen.keyword_companions(read_kitchen_recipes(spark, tables_dir), keyword)
+
+
 # --- reports ------------------------------------------------------------------
 
 
@@ -272,6 +300,37 @@ def recipe_upsert_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_records_by_url(spark, scratch_path(spark, "recipes-by-url"), read_records(spark, tables_dir))
 
 
+HISTORY_SCHEMA = T.StructType(
+    [RECORDS_SCHEMA["url"], RECORDS_SCHEMA["fetched_at"], RECORDS_SCHEMA["record_id"], T.StructField("digest", T.BinaryType())]
+    + [T.StructField("version", T.IntegerType()), T.StructField("valid_to", T.TimestampType()), T.StructField("fetches", T.LongType())]
+    + [RECORDS_SCHEMA[c] for c in history.CONTENT]
+)
+
+
+def history_table(spark: SparkSession, table_root: str) -> PartedTable:
+    return PartedTable(spark, table_root, HISTORY_SCHEMA, "url")
+
+
+def merge_history(spark: SparkSession, table_root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of records, late ones included, into the page history at ``table_root``.
+
+    Only the parts of the table that hold urls of the batch are rewritten.  Any split of
+    records into batches, in any order and with repeats, gives the same history.
+    """
+    table = history_table(spark, table_root)
+    table.merge(batch, history.history_rows)
+    return table.read()
+
+
+def recipe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each recipe page: writes a new history table from one half of the landed
+    records, merges the other half into it and returns its versions."""
+    records, root = read_records(spark, tables_dir), scratch_path(spark, "recipe-history")
+    for half in (0, 1):
+        merge_history(spark, root, records.where(F.pmod("record_id", F.lit(2)) == half))
+    return history.versions(history_table(spark, root).read())
+
+
 def latest_difficulty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Only these columns travel with each url's latest version.
     records = read_records(spark, tables_dir).select("url", "fetched_at", "record_id", "cookTime", "prepTime")
@@ -289,6 +348,10 @@ def recipe_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_recipe_analysis_job(spark, tables_dir, scratch_path(spark, "analysis-job"))
 
 
+def recipe_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_recipe_catalog_job(spark, tables_dir, scratch_path(spark, "catalog-job"))
+
+
 # --- duplicate groups and sketches ---------------------------------------------------
 
 

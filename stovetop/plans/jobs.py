@@ -1,10 +1,11 @@
-"""The two end-to-end batch jobs over the landed JSON-lines feed.
+"""The end-to-end batch jobs.
 
-The main job reads the filter keyword from a config, parses and quarantines
+Two run over the landed JSON-lines feed.  The main job reads the filter keyword from a config, parses and quarantines
 the landed lines, enriches the recipes, logs bad cook times, exports the
 matching recipes as Parquet and writes the all-recipes and matching-recipes
 difficulty reports as single CSV files.  The ad hoc job takes the keyword
-directly, prints the matching count and writes no Parquet.
+directly, prints the matching count and writes no Parquet.  The catalogue job
+turns landed records into a clean table of recipes and a quarantine.
 
 Parsed recipes are deduplicated once (one shuffle) and persisted for the
 job's few actions; both reports come from one aggregation that computes the
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 
 from stovetop.functions.bands import rounded_mean
 from stovetop.functions.text import any_line_contains
+from stovetop.operators.catalog import judged, merged_recipes
+from stovetop.operators.dedupe import latest_by_url
 from stovetop.operators.enrich import enrich, with_difficulty
 from stovetop.session import observation
 from stovetop.sources.filter_configs import DEFAULT_KEYWORD, resolve_keyword
 from stovetop.sources.json_lines import read_json_files, with_json_fields
 from stovetop.sources.sinks import write_parquet, write_report_csv
-from stovetop.sources.tables import RECIPE_FIELDS_SORTED, read_json_lines
+from stovetop.sources.tables import RECIPE_FIELDS_SORTED, read_json_lines, read_records
 
 log = logging.getLogger(__name__)
 
@@ -190,3 +193,21 @@ def run_recipe_analysis_job(
     print(f"recipes matching {keyword!r}: {matched}")
     count_row = spark.createDataFrame([("count", None, None, matched)], REPORT_ROWS_SCHEMA)
     return reports.unionByName(count_row)
+
+
+def run_recipe_catalog_job(spark: SparkSession, tables_dir: str, output_root: str) -> DataFrame:
+    """Write the recipe catalogue and the candidates set aside, and return the catalogue.
+
+    Candidates are the current versions of all pages.  ``output_root`` gets two tables, ``catalog``
+    and ``setAside`` (candidates with their ``reasons``); each run replaces both.
+    """
+    candidates = judged(latest_by_url(read_records(spark, tables_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    aside = candidates.where(F.size("reasons") > 0).select("record_id", "site", "url", "fetched_at", "name", "ingredients", "cookTime", "prepTime", "reasons")
+    seen = observation("aside")
+    try:
+        write_parquet(aside.observe(seen, F.count(F.lit(1)).alias("n")), f"{output_root}/setAside")
+        log.warning("set %d recipes aside in %s/setAside", seen.get["n"], output_root)
+        write_parquet(merged_recipes(candidates.where(F.size("reasons") == 0)), f"{output_root}/catalog")
+    finally:
+        candidates.unpersist()
+    return spark.read.parquet(f"{output_root}/catalog")

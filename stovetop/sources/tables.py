@@ -2,7 +2,8 @@
 
 A crawl lands recipes in two forms: parsed records (``recipe_records``) and
 the raw JSON-lines feed (``recipe_json_lines``).  Filter configs live in
-``ingredient_filters``.  Each reader takes the folder that holds the tables
+``ingredient_filters``, and ``kitchen_recipes`` holds recipes whose times a
+test kitchen measured.  Each reader takes the folder that holds the tables
 as Parquet and applies an explicit schema, so no read pays for inference and
 every scan prunes to the columns a plan uses.
 """
@@ -56,9 +57,15 @@ FILTERS_SCHEMA = T.StructType(
     ]
 )
 
+KITCHEN_SCHEMA = T.StructType(
+    [T.StructField("recipe_id", T.LongType()), T.StructField("tested_at", T.TimestampType())]
+    + [T.StructField(f, T.StringType()) for f in ("name", "ingredients", "cookTime", "prepTime", "recipeYield")]
+)
+
 RECORDS = "recipe_records"
 JSON_LINES = "recipe_json_lines"
 FILTERS = "ingredient_filters"
+KITCHEN = "kitchen_recipes"
 
 
 def table_path(tables_dir: str, table: str) -> str:
@@ -78,3 +85,8 @@ def read_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingredient filter configs."""
     return spark.read.schema(FILTERS_SCHEMA).parquet(table_path(tables_dir, FILTERS))
+
+
+def read_kitchen_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipes that a test kitchen cooked and timed, each once."""
+    return spark.read.schema(KITCHEN_SCHEMA).parquet(table_path(tables_dir, KITCHEN)).dropDuplicates(["recipe_id"])
