@@ -18,7 +18,10 @@ linked when their sets' Jaccard similarity is 0.75 or more, and links chain.
    compares them with the members of other components, until none is left to
    draw.  A large group of near copies is one component after a round or
    two, so its pairs are never listed, yet no pair of a bucket that could
-   join two components is skipped.
+   join two components is skipped.  Copies with so many edits that they miss the
+   threshold would be compared in vain again and again.  A bitmap with the parity of
+   a set's shingles in each of 1024 places rules them out: two bitmaps differ in no
+   more places than the sets do in shingles, which bounds the similarity.
 
 Links are confirmed on full sets.  A pair at similarity 0.75 shares no bucket
 with probability 2e-6, a more similar one with less.
@@ -34,25 +37,27 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stovetop.llm.words import slices, split_words, worker_caches
 from stovetop.operators.components import connected_components
-from stovetop.session import scratch_path
+from stovetop.session import Scratch
 
 WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 48, 5
 CIRCLE = 1 << 20
+BITS = 1024
 SPACE = "\n\t\r\x0b\x0c"
 ODD = np.uint64(0x9E3779B97F4A7C15)
-SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>"
+SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, bits array<long>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -112,25 +117,41 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     return bands
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of the places that an odd number of shingles falls on."""
+    places = (shingles & np.uint64(BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=BITS) & 1).view(np.int64)
+
+
+def _maybe_similar(x: str, y: str) -> Column:
+    """False only for pairs whose bitmaps prove them too different; rows without one pass."""
+    apart = reduce(add, [F.bit_count(F.get(f"{x}.bits", i).bitwiseXOR(F.get(f"{y}.bits", i))) for i in range(BITS // 64)])
+    most = (100 - PERCENT) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
+    return F.coalesce((100 + PERCENT) * apart <= most, F.lit(True))
+
+
 def sketches(documents: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, set size, a 128-bit print of the set and a bucket number per band."""
+    """Per row: ``doc_id``, set size, a 128-bit print of the set, a bucket number per band and the bitmap."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, bands = [], [], []
+            sizes, prints, bands, bits = [], [], [], [np.zeros(0, np.int64)]
             for own in shingle_sets(batch.column(1)):
                 sizes.append(len(own))
                 prints.append((own.sum(dtype=np.uint64), np.bitwise_xor.reduce(_mixed(own * ODD)) if len(own) else np.uint64(0)))
                 bands.append(_bands(own) if len(own) else np.zeros(0, np.uint64))
+                bits.append(_parities(own))
             ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             values = np.concatenate(bands) if bands else np.zeros(0, np.uint64)
+            width = np.arange(len(sizes) + 1, dtype=np.int32) * (BITS // 64)
             pair = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(width), pa.array(np.concatenate(bits))),
                 ],
-                ["doc_id", "n_shingles", "print_a", "print_b", "bands"],
+                ["doc_id", "n_shingles", "print_a", "print_b", "bands", "bits"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(sketch, SKETCH)
@@ -161,12 +182,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(able).where(100 * shared >= PERCENT * (size_a + size_b - shared)).select("a", "b")
 
 
-def _saved(frame: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def _first_pairs(buckets: DataFrame, members: DataFrame) -> DataFrame:
     """Each class with the partner it shares most buckets with: the other class of a bucket
     of two, or the most typical class of a larger one."""
@@ -179,13 +194,13 @@ def _first_pairs(buckets: DataFrame, members: DataFrame) -> DataFrame:
     return best.select(F.greatest("id", "best.with").alias("a"), F.least("id", "best.with").alias("b")).distinct()
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, drawn: int) -> tuple[DataFrame, DataFrame]:
-    """Members of buckets that hold several components, and the pairs of this round."""
-    held = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
+def _open_pairs(members: DataFrame, components: DataFrame, drawn: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Members of buckets that hold several components (a saved table), and the pairs of this round."""
+    held = members.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
     several = held.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = _saved(held.join(several.select("bucket"), "bucket"), "open-buckets")
+    rest = scratch.save(held.join(several.select("bucket"), "bucket"), "open-buckets")
     # A class keeps its place in the draw across buckets, so a group that meets in many of them
     # is compared with the same few classes in each.
     number = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
@@ -194,9 +209,9 @@ def _open_pairs(members: DataFrame, components: DataFrame, drawn: int) -> tuple[
     pairs = x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-        & ((F.col("y.number") >= drawn) | (F.col("x.id") < F.col("y.id"))),
+        & ((F.col("y.number") >= drawn) | (F.col("x.id") < F.col("y.id"))) & _maybe_similar("x", "y"),
     )
-    return rest.select("bucket", "id", "size"), pairs.select(
+    return rest, pairs.select(
         F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")
     ).distinct()
 
@@ -204,35 +219,39 @@ def _open_pairs(members: DataFrame, components: DataFrame, drawn: int) -> tuple[
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` reachable by links) and ``kept`` (whether that is its own)."""
-    sketched = _saved(sketches(documents), "sketches")
+    scratch = Scratch(documents.sparkSession)
+    sketched = scratch.save(sketches(documents), "sketches")
     able = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = able.groupBy("print_a", "print_b", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")
+        F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "bits"), "doc_id").alias("own")
     )
-    rows = classes.select("id", F.explode("bands").alias("bucket")).distinct()
-    buckets = _saved(
+    rows = classes.select("id", "n_shingles", "own.bits", F.explode(F.array_distinct("own.bands")).alias("bucket"))
+    buckets = scratch.save(
         rows.groupBy("bucket").agg(F.count("id").alias("size"), F.min("id").alias("low"), F.max("id").alias("high")).where("size > 1"),
         "buckets",
     )
-    members = _saved(rows.join(buckets.where("size > 2").select("bucket", "size"), "bucket"), "members")
+    members = scratch.save(rows.join(buckets.where("size > 2").select("bucket", "size"), "bucket"), "members")
     two = buckets.where("size = 2")
     met = members.select("id").unionByName(two.select(F.col("low").alias("id"))).unionByName(two.select(F.col("high").alias("id")))
-    sets = _saved(_sets(documents.join(met.distinct().withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")), "shingle-sets")
+    sets = scratch.save(_sets(documents.join(met.distinct().withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")), "shingle-sets")
 
-    links = _saved(_confirmed(_first_pairs(buckets, members), sets), "links")
-    everyone = members.unionByName(two.select("bucket", F.col("low").alias("id"), "size")).unionByName(
-        two.select("bucket", F.col("high").alias("id"), "size")
-    )
+    links = scratch.save(_confirmed(_first_pairs(buckets, members), sets), "links")
+    rest = members
+    for side in ("low", "high"):
+        rest = rest.unionByName(two.select("bucket", F.col(side).alias("id"), "size"), allowMissingColumns=True)
     largest = buckets.agg(F.max("size")).first()[0] or 0
-    drawn, rest = 16, everyone
+    drawn, spent = 16, [buckets, members]
     components = connected_components(links)
     while largest:
-        rest, pairs = _open_pairs(rest, components, drawn)
-        links = links.unionByName(_saved(_confirmed(pairs, sets), "links"))
+        rest, pairs = _open_pairs(rest, components, drawn, scratch)
+        scratch.drop(*spent)
+        spent = [rest]
+        links = links.unionByName(scratch.save(_confirmed(pairs, sets), "links"))
         components = connected_components(links)
         if drawn >= largest:
             break
         drawn *= 16
+    scratch.drop(sets, *spent)
 
     # Copies of a class share its component; the print leads from one to the other.
     copies = able.join(classes.select("print_a", "print_b", "n_shingles", "id"), ["print_a", "print_b", "n_shingles"])

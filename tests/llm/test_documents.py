@@ -152,3 +152,34 @@ def test_stages_take_odd_rows(spark, stage):
         assert found.schema == docs.schema
     assert {1, 3} & {r.doc_id for r in found.collect()}
     assert stage(spark, rows.empty(docs), tables_dir("sf0.001")).count() == 0
+
+
+def test_bitmaps_never_rule_out_similar_pairs(spark):
+    """Made-up sets around the threshold: those that are similar enough always pass, most others don't."""
+    rng = np.random.default_rng(4)
+    pairs = []
+    for n in (1, 4, 50, 300, 3000):
+        for shared in (0.5, 0.8, 0.85, 6 / 7, 0.87, 1.0):
+            base = rng.integers(0, 1 << 62, 2 * n).astype(np.uint64)
+            pairs.append((base[:n], np.concatenate([base[: int(np.ceil(shared * n))], base[n : 2 * n - int(np.ceil(shared * n))]])))
+    schema = "x struct<n_shingles: long, bits: array<long>>, y struct<n_shingles: long, bits: array<long>>, similar boolean"
+    table = [(*((len(s), near_duplicates._parities(s).tolist()) for s in p), 100 * len(np.intersect1d(*p)) >= 75 * len(np.union1d(*p))) for p in pairs]
+    found = spark.createDataFrame(table, schema).select("similar", near_duplicates._maybe_similar("x", "y").alias("may")).collect()
+    assert all(r.may for r in found if r.similar) and sum(not r.may for r in found) >= 4
+
+
+def test_copies_below_the_threshold_form_few_pairs(spark):
+    """Made-up copies of one text that all differ too much: four times as many may not cost sixteen times the pairs."""
+    def listed(count):
+        rng = np.random.default_rng(6)
+        texts = []
+        for i in range(count):
+            words = [f"w{k}" for k in range(400)]
+            for k in rng.choice(80, 15, replace=False):
+                words[k * 5] = f"own{i}-{k}"
+            texts.append((i, " ".join(words)))
+        sketched = near_duplicates.sketches(spark.createDataFrame(texts, "doc_id long, text string")).select("doc_id", "n_shingles", "bits").cache()
+        x, y = sketched.alias("x"), sketched.alias("y")
+        return x.join(y, (F.col("x.doc_id") < F.col("y.doc_id")) & near_duplicates._maybe_similar("x", "y")).count()
+
+    assert listed(100) <= 50 and listed(400) <= 800
