@@ -55,6 +55,7 @@ PERCENT = 75
 BANDS, ROWS = 48, 5
 CIRCLE = 1 << 20
 BITS = 1024
+MOST_SENT = 2_000_000
 SPACE = "\n\t\r\x0b\x0c"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, bits array<long>"
@@ -124,10 +125,10 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 
 
 def _maybe_similar(x: str, y: str) -> Column:
-    """False only for pairs whose bitmaps prove them too different; rows without one pass."""
+    """False only for pairs whose bitmaps prove them too different."""
     apart = reduce(add, [F.bit_count(F.get(f"{x}.bits", i).bitwiseXOR(F.get(f"{y}.bits", i))) for i in range(BITS // 64)])
     most = (100 - PERCENT) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
-    return F.coalesce((100 + PERCENT) * apart <= most, F.lit(True))
+    return (100 + PERCENT) * apart <= most
 
 
 def sketches(documents: DataFrame) -> DataFrame:
@@ -194,13 +195,13 @@ def _first_pairs(buckets: DataFrame, members: DataFrame) -> DataFrame:
     return best.select(F.greatest("id", "best.with").alias("a"), F.least("id", "best.with").alias("b")).distinct()
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, drawn: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _open_pairs(members: DataFrame, components: DataFrame, marks: DataFrame, drawn: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Members of buckets that hold several components (a saved table), and the pairs of this round."""
-    held = members.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    held = members.select("bucket", "id", "size").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
     several = held.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = scratch.save(held.join(several.select("bucket"), "bucket"), "open-buckets")
+    rest = scratch.save(held.join(several.select("bucket"), "bucket").join(marks, "id"), "open-buckets")
     # A class keeps its place in the draw across buckets, so a group that meets in many of them
     # is compared with the same few classes in each.
     number = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
@@ -220,12 +221,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` reachable by links) and ``kept`` (whether that is its own)."""
     scratch = Scratch(documents.sparkSession)
-    sketched = scratch.save(sketches(documents), "sketches")
-    able = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = able.groupBy("print_a", "print_b", "n_shingles").agg(
+    whole = scratch.save(sketches(documents), "sketches")
+    classes = whole.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("print_a", "print_b", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "bits"), "doc_id").alias("own")
     )
-    rows = classes.select("id", "n_shingles", "own.bits", F.explode(F.array_distinct("own.bands")).alias("bucket"))
+    classes = scratch.save(classes.select("print_a", "print_b", "n_shingles", "id", "own.*"), "classes")
+    sketched = scratch.save(whole.drop("bands", "bits"), "prints")
+    scratch.drop(whole)
+    able = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
+    rows = classes.select("id", F.explode(F.array_distinct("bands")).alias("bucket"))
     buckets = scratch.save(
         rows.groupBy("bucket").agg(F.count("id").alias("size"), F.min("id").alias("low"), F.max("id").alias("high")).where("size > 1"),
         "buckets",
@@ -233,17 +237,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = scratch.save(rows.join(buckets.where("size > 2").select("bucket", "size"), "bucket"), "members")
     two = buckets.where("size = 2")
     met = members.select("id").unionByName(two.select(F.col("low").alias("id"))).unionByName(two.select(F.col("high").alias("id")))
-    sets = scratch.save(_sets(documents.join(met.distinct().withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")), "shingle-sets")
+    met = scratch.save(met.distinct().withColumnRenamed("id", "doc_id"), "met")
+    # Up to this number, ids go to the texts instead of texts to the ids.
+    few = F.broadcast(met) if met.count() <= MOST_SENT else met
+    sets = scratch.save(_sets(documents.join(few, "doc_id", "left_semi")), "shingle-sets")
 
     links = scratch.save(_confirmed(_first_pairs(buckets, members), sets), "links")
     rest = members
     for side in ("low", "high"):
-        rest = rest.unionByName(two.select("bucket", F.col(side).alias("id"), "size"), allowMissingColumns=True)
+        rest = rest.unionByName(two.select("bucket", F.col(side).alias("id"), "size"))
+    marks = classes.select("id", "n_shingles", "bits")
     largest = buckets.agg(F.max("size")).first()[0] or 0
     drawn, spent = 16, [buckets, members]
     components = connected_components(links)
     while largest:
-        rest, pairs = _open_pairs(rest, components, drawn, scratch)
+        rest, pairs = _open_pairs(rest, components, marks, drawn, scratch)
         scratch.drop(*spent)
         spent = [rest]
         links = links.unionByName(scratch.save(_confirmed(pairs, sets), "links"))
