@@ -42,6 +42,7 @@ class PieceCodec:
     """Encodes and decodes as ``SentencePieceProcessor`` does, without begin and end ids."""
 
     def __init__(self, path: str) -> None:
+        self.path = path
         self.library = lib = SentencePieceProcessor(model_file=path)
         size = lib.get_piece_size()
         plain = [i for i in range(size) if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i))]
@@ -121,7 +122,7 @@ class PieceCodec:
             if not self.by_word:
                 found += [np.array(x, "<u4") for x in self.library.encode(part.to_pylist(), num_threads=1)]
                 continue
-            self.cache = worker_caches("pieces")[0]
+            self.cache = worker_caches(f"pieces {self.path}")[0]
             plain = pa.array(self.library.normalize(part.to_pylist()), pa.large_string())
             # A word begins at a space sign; runs of them, which belong together, are rare.
             simple = pc.invert(pc.match_substring_regex(plain, f"{SPACE}{SPACE}|\\x00")).to_numpy(zero_copy_only=False)

@@ -48,6 +48,7 @@ class WordCounter:
     """Counts tokens as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them."""
 
     def __init__(self, path: str) -> None:
+        self.path = path
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         mark = self._ids("\n")
@@ -85,7 +86,7 @@ class WordCounter:
                 counts[i] = len(self._ids(part[int(i)].as_py()))
             whole = part.filter(pa.array(regular))
             words = spaced_words(whole)
-            self.cache = worker_caches("token counts")[0]
+            self.cache = worker_caches(f"token counts {self.path}")[0]
             self.cache[b""] = 0
             sizes = [frequent.get(x) or self.cache.get(x) for x in words.distinct]
             new = [i for i, size in enumerate(sizes) if size is None]

@@ -6,6 +6,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -183,3 +184,12 @@ def test_copies_below_the_threshold_form_few_pairs(spark):
         return x.join(y, (F.col("x.doc_id") < F.col("y.doc_id")) & near_duplicates._maybe_similar("x", "y")).count()
 
     assert listed(100) <= 50 and listed(400) <= 800
+
+
+def test_one_worker_serves_two_tokenizers():
+    texts = pa.array([t for t in rows.TEXTS.values() if t])
+    for name in (BYTE_TOKENIZER, WORD_TOKENIZER, BYTE_TOKENIZER):
+        path = tokenizer_path(name)
+        library = Tokenizer.from_file(path)
+        want = [len(library.encode(t, add_special_tokens=False).ids) for t in texts.to_pylist()]
+        assert token_counts._counter(path).count(texts, {}).tolist() == want
