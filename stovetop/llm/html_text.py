@@ -4,7 +4,9 @@
 break a line, each with the path of tags, classes and ids above it.  A
 bidirectional LSTM reads the blocks in page order, as vectors of the hashed
 path and the hashed words, and says for each whether it belongs to the
-article.  What a block is often shows only from the blocks around it.
+article.  What a block is often shows only from the blocks around it.  An open
+tag knows the vector of all names above it, so a block costs the same however
+deep it lies.
 
 The network is small and written in numpy.  :func:`trained_model` fits it on
 pages that :func:`example_page` composes from the usual parts of a web page,
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,11 +34,15 @@ from pyspark.sql import functions as F
 
 WORDS = 40_000  # invented ones, so that no word of the examples stands for a verdict
 PATH_SIZE, WORD_SIZE, HASHES, HIDDEN = 48, 12, 1 << 14, 24
+SPAN = 1_024  # blocks of a page whose inputs are weighed at a time
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big blink br cite code data del dfn em font i img ins kbd label mark meter nobr output picture progress q rb rp rt rtc ruby "
+    "s samp slot small span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style noscript template svg iframe object select option textarea button math canvas".split())
+UNSEEN = frozenset("head title script style noscript template svg iframe object select option textarea button canvas".split())
 # Start tags that end an open element of the same kind; any of a block ends an open paragraph.
 REPEATING = frozenset("p li dt dd tr td th option".split())
 
@@ -43,18 +50,42 @@ PARTS = "nav menu header banner sidebar aside notice cookie consent ad ads adver
 BODIES = "content article post entry story body text main page".split()
 
 
+class Path:
+    """The distinct names (tags, classes, ids) above a block, as the sum of their vectors.
+
+    Pages read from the same ``root`` share their paths.
+    """
+
+    __slots__ = ("below", "vector")
+
+    def __init__(self, vector: np.ndarray) -> None:
+        self.vector, self.below = vector, {}
+
+    def under(self, names: tuple[str, ...]) -> Path:
+        """The path with further names, none of which it holds."""
+        if not names:
+            return self
+        found = self.below.get(names)
+        if found is None:
+            found = self.below[names] = Path(self.vector + _codes()[[_row(x) for x in names]].sum(0))
+        return found
+
+
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: Path
     text: str
     linked: int
 
 
 class _Reader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, root: Path) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self.above: list[tuple[str, tuple[str, ...]]] = []
+        self.root = root
+        self.above: list[tuple[str, tuple[str, ...], Path]] = []  # open tags, the names each adds, and the path with them
+        self.names: set[str] = set()
+        self.tags: Counter[str] = Counter()
         self.held: list[str] = []
         self.links = self.linked = self.unseen = 0
 
@@ -62,7 +93,7 @@ class _Reader(HTMLParser):
         if self.held:
             text = " ".join("".join(self.held).split())
             if text:
-                self.found.append(Block(sum((names for _, names in self.above), ()), text, self.linked))
+                self.found.append(Block(self.above[-1][2] if self.above else self.root, text, self.linked))
             self.held, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,12 +105,16 @@ class _Reader(HTMLParser):
         self.flush()
         self.links = 0
         if tag == "body":  # a head that was never closed ends here
-            self.above, self.unseen = [x for x in self.above if x[0] == "html"], 0
+            self._close(int(bool(self.above) and self.above[0][0] == "html"))
         if self.above and (self.above[-1][0] == "p" or (tag in REPEATING and self.above[-1][0] == tag)):
             self._close(len(self.above) - 1)
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            self.above.append((tag, (tag, *(f".{x}" for x in re.findall("[a-z]+", named.lower())))))
+            own = dict.fromkeys((tag, *(f".{x}" for x in re.findall("[a-z]+", named.lower()))))
+            new = tuple(x for x in own if x not in self.names)
+            self.above.append((tag, new, (self.above[-1][2] if self.above else self.root).under(new)))
+            self.names.update(new)
+            self.tags[tag] += 1
             self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -88,7 +123,10 @@ class _Reader(HTMLParser):
             self.handle_endtag(tag)
 
     def _close(self, at: int) -> None:
-        self.unseen -= sum(tag in UNSEEN for tag, _ in self.above[at:])
+        for tag, new, _ in self.above[at:]:
+            self.names.difference_update(new)
+            self.tags[tag] -= 1
+            self.unseen -= tag in UNSEEN
         del self.above[at:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -96,10 +134,11 @@ class _Reader(HTMLParser):
             self.links -= tag == "a" and self.links > 0
             return
         self.flush()
-        for at in range(len(self.above) - 1, -1, -1):
-            if self.above[at][0] == tag:
-                self._close(at)
-                break
+        if self.tags[tag]:
+            at = len(self.above) - 1
+            while self.above[at][0] != tag:
+                at -= 1
+            self._close(at)
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -107,10 +146,11 @@ class _Reader(HTMLParser):
             self.linked += len(data) * (self.links > 0)
 
 
-def blocks(html: str) -> list[Block]:
+def blocks(html: str, root: Path | None = None) -> list[Block]:
     """The leaf blocks of a page, in order, without scripts, styles and the head."""
-    reader = _Reader()
-    reader.feed(html)
+    reader = _Reader(root or Path(np.zeros(PATH_SIZE)))
+    closed = max(0, html.rfind("-->"))  # a comment that never ends hides nothing
+    reader.feed(html[:closed] + html[closed:].replace("<!--", ""))
     reader.close()
     reader.flush()
     return reader.found
@@ -131,17 +171,12 @@ def _row(token: str) -> int:
     return zlib.crc32(token.encode("utf-8", "replace")) % HASHES
 
 
-@lru_cache(maxsize=20_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    return _codes()[[_row(x) for x in dict.fromkeys(path)]].sum(0)
-
-
 def vectors(page: list[Block]) -> np.ndarray:
     """One row per block: path, words, length, share of linked text and whether it ends a sentence."""
     rows = np.zeros((len(page), PATH_SIZE + WORD_SIZE + 3))
     for row, block in zip(rows, page, strict=True):
         words = block.text.lower().split(" ")
-        row[:PATH_SIZE] = _path_vector(block.path)
+        row[:PATH_SIZE] = block.path.vector
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.add.reduce(_word_codes().take(list(map(_row, words)), 0)) / len(words)
         row[-3:] = np.log1p(len(words)) / 4, block.linked / len(block.text), block.text.endswith((".", "!", "?"))
     return rows
@@ -151,18 +186,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def _run(x: np.ndarray, wx: np.ndarray, wh: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one direction over ``x`` (steps, pages, features), and what the backward pass needs."""
+def _run(x: np.ndarray, wx: np.ndarray, wh: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """States of one direction over ``x`` (steps, pages, features), and what the backward pass needs when ``learning``."""
     steps, pages, _ = x.shape
     h, c = np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN))
-    drive, states, kept = x @ wx[:-1] + wx[-1], np.zeros((steps, pages, HIDDEN)), []
+    states, kept = np.zeros((steps, pages, HIDDEN)), []
     for t in range(steps):
-        z = drive[t] + h @ wh
+        if t % SPAN == 0:
+            drive = x[t : t + SPAN] @ wx[:-1] + wx[-1]
+        z = drive[t % SPAN] + h @ wh
         gates, new = _sigmoid(z[:, : 3 * HIDDEN]), np.tanh(z[:, 3 * HIDDEN :])
         i, f, o = np.split(gates, 3, 1)
         before, c = c, f * c + i * new
-        kept.append((h, before, i, f, o, new, np.tanh(c)))
-        states[t] = h = o * kept[-1][-1]
+        curved = np.tanh(c)
+        if learning:
+            kept.append((h, before, i, f, o, new, curved))
+        states[t] = h = o * curved
     return states, kept
 
 
@@ -193,14 +232,14 @@ class Labeller:
 
     weights: list[np.ndarray]
 
-    def _forward(self, pages: list[np.ndarray]) -> tuple:
+    def _forward(self, pages: list[np.ndarray], learning: bool = False) -> tuple:
         lengths = np.array(list(map(len, pages)))
         x = np.zeros((max(1, lengths.max()), len(pages), PATH_SIZE + WORD_SIZE + 3))
         for k, page in enumerate(pages):
             x[: len(page), k] = page
         turn, every = _turned(lengths, len(x)), np.arange(len(pages))
-        ahead, kept = _run(x, *self.weights[:2])
-        behind, kept_behind = _run(x[turn, every], *self.weights[2:4])
+        ahead, kept = _run(x, *self.weights[:2], learning)
+        behind, kept_behind = _run(x[turn, every], *self.weights[2:4], learning)
         both = np.concatenate([ahead, behind[turn, every]], 2)
         return lengths, x, turn, every, kept, kept_behind, both, _sigmoid(both @ self.weights[4][:-1] + self.weights[4][-1])
 
@@ -219,7 +258,7 @@ class Labeller:
         return found
 
     def gradients(self, pages: list[np.ndarray], labels: list[np.ndarray]) -> list[np.ndarray]:
-        lengths, x, turn, every, kept, kept_behind, both, score = self._forward(pages)
+        lengths, x, turn, every, kept, kept_behind, both, score = self._forward(pages, True)
         slope = np.zeros_like(score)
         for k, own in enumerate(labels):
             slope[: len(own), k] = (score[: len(own), k] - own) / lengths.sum()
@@ -304,7 +343,8 @@ def trained_model(pages: int = 3_000, passes: int = 8, seed: int = 11) -> Labell
 
 
 def main_texts(pages: Iterator[str], model: Labeller) -> list[str]:
-    found = [blocks(html) for html in pages]
+    root = Path(np.zeros(PATH_SIZE))
+    found = [blocks(html, root) for html in pages]
     verdicts = model.main([vectors(page) for page in found])
     return ["\n".join(b.text for b, yes in zip(page, own, strict=True) if yes) for page, own in zip(found, verdicts, strict=True)]
 

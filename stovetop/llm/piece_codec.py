@@ -7,9 +7,8 @@ left.  Characters outside the vocabulary become byte pieces.
 
 No piece of such a vocabulary runs from one word into the next, so a text is
 encoded word by word, and each worker keeps the words it has met.  The
-``sentencepiece`` library encodes the new words of each Arrow batch as well;
-where the two disagree, as for a model with rules of its own, the library's
-ids are taken.
+``sentencepiece`` library encodes the new words of each Arrow batch as well,
+as a check: a word for which the two disagree is counted and logged.
 
 Null texts count as empty and have no ids.  Repeated rows are coded alike.
 """
@@ -51,6 +50,7 @@ class PieceCodec:
         self.bytes = {int(lib.id_to_piece(i)[3:5], 16): i for i in range(size) if lib.is_byte(i)}
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.cache: dict[bytes, bytes] = {}
+        self.disagreements = 0
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Merge a short word's symbols; the agenda is the list of its pairs' scores."""
@@ -101,11 +101,10 @@ class PieceCodec:
         # The library puts the first space sign in front of a text itself.
         for word, text, right in zip(words, texts, self.library.encode([x[1:] for x in texts], num_threads=1), strict=True):
             ids = self.encode_word(text)
-            if text == SPACE:  # the library cannot be given a lone space sign
-                right = ids
-            if ids != right:
-                log.warning("the library encodes %r otherwise; its ids are taken", text[:80])
-            self.cache[word] = np.array(right, "<u4").tobytes()
+            if ids != right and text != SPACE:  # the library cannot be given a lone space sign
+                self.disagreements += 1
+                log.warning("the library encodes %r otherwise", text[:80])
+            self.cache[word] = np.array(ids, "<u4").tobytes()
 
     def _known(self, words: list[bytes]) -> list[bytes]:
         values = list(map(self.cache.get, words))

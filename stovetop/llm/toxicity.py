@@ -3,9 +3,10 @@
 A text is the set of its lower-cased words and their first four to six
 letters, hashed.  Logistic regression weighs them on labelled documents.  For
 every labelled document that mentions a group of people, a copy with another
-group's name must score alike: the squared change of the score is added to
-the loss.  Each group counts as mentioned at least once, so the names alone
-never carry a verdict, and neutral mentions are not taken for abuse.
+group's name and one with the word "people" must score alike: the squared
+changes of the score are added to the loss.  Each group counts as mentioned at
+least once.  So a name that stands mostly in toxic texts weighs little, even
+if all names do, and neutral mentions are not taken for abuse.
 
 The fit uses at most ``MAX_ROWS`` labelled texts of at most ``MAX_CHARS``
 characters, drawn by a hash of their ids; scoring reads every text in full.
@@ -49,6 +50,7 @@ GROUPS = (
     ("black", "white", "asian", "african", "european", "american", "mexican", "arab"),
     ("immigrants", "refugees", "foreigners", "natives", "citizens"),
 )
+NEUTRAL = "people"
 EDGE = re.compile(rb"^[^\w\x80-\xff]+|[^\w\x80-\xff]+$")
 
 
@@ -97,14 +99,16 @@ class Model:
 
 
 def _swaps(counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
-    """For each pair of neighbouring group names their features and the number of texts that
-    mention one of them, at least one; ``counts`` says in how many texts each feature occurs."""
-    found = []
+    """For each pair of neighbouring group names, and each name with the neutral word, their features
+    and the number of texts that mention one of the names, at least one; ``counts`` says in how many
+    texts each feature occurs."""
+    found, neutral = [], np.unique(np.frombuffer(_word_features(NEUTRAL.encode()), "<u4"))
     for names in GROUPS:
         own = [np.frombuffer(_word_features(name.encode()), "<u4") for name in names]
         mentions = [int(counts[x[0]]) for x in own]  # a word's first feature is the word
         for i in range(len(names)):
             found.append((np.unique(own[i - 1]), np.unique(own[i]), 1 + mentions[i - 1] + mentions[i]))
+            found.append((np.unique(own[i]), neutral, 1 + mentions[i]))
     return found
 
 

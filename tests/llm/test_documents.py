@@ -116,6 +116,22 @@ def test_agenda_alone_matches_the_library():
         assert codec.encode_word(word) == codec.library.encode(word[1:])
 
 
+def test_the_agenda_gives_the_ids_and_differences_are_counted():
+    codec = piece_codec.PieceCodec(tokenizer_path(PIECE_MODEL))
+    right, library = codec.library.encode("plain words"), codec.library
+
+    class Altered:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode(self, texts, **options):
+            return [[*ids, 5] for ids in library.encode(texts, **options)]
+
+    codec.library, codec.path = Altered(), "altered"
+    assert codec.encode(pa.array(["plain words"]))[0].tolist() == right
+    assert codec.disagreements >= 2
+
+
 def test_token_counts_match_the_library(spark):
     path = tokenizer_path(BYTE_TOKENIZER)
     library, docs = Tokenizer.from_file(path), rows.documents(spark)
@@ -139,6 +155,19 @@ def test_toxicity_on_held_out_labels(spark):
     assert max(scores) - min(scores) < 0.05 and max(scores) < toxicity.THRESHOLD
 
 
+def test_neutral_mentions_of_groups_that_only_abuse_names(monkeypatch):
+    # Made up for the test: every group name stands in toxic texts only.
+    names, insults = [name for group in toxicity.GROUPS for name in group], ("vile", "filthy", "stupid", "worthless")
+    toxic = [f"All {name} are {insults[i % 4]} and {insults[i // 4 % 4]}." for i, name in enumerate(names * 8)]
+    plain = [f"The bakery on street {i} sells {food} bread daily." for i in range(100) for food in ("dark", "sweet", "fresh", "warm")]
+    texts, labels = pa.array(toxic + plain), [1] * len(toxic) + [0] * len(plain)
+    said = pa.array([f"The {name} next door sell bread." for name in names])
+    assert toxicity.train(texts, labels).score(said).max() < toxicity.THRESHOLD
+    assert toxicity.train(texts, labels).score(pa.array(["They are vile and stupid."]))[0] > 0.5
+    monkeypatch.setattr(toxicity, "ALIKE", 0.0)
+    assert toxicity.train(texts, labels).score(said).max() > toxicity.THRESHOLD
+
+
 def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([(1, None), (2, 5)], "doc_id long, toxic int")
     model = toxicity.fit(rows.documents(spark), labels)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -22,6 +24,24 @@ def test_main_text(spark):
     assert pages.limit(0).select(html_text.main_text(F.col("html"))).count() == 0
 
 
+def test_blocks():
+    def read(html):
+        return [block.text for block in html_text.blocks(html)]
+
+    assert read("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> and <ruby>k<rt>y</rt></ruby>.<p>End") == ["Let x=2 and ky.", "End"]
+    assert read("<p>a<!-- b --></p><!-- c <p>d</p></div>e</section>") == ["a", "c", "d", "e"]
+    # A path holds each name once, and forgets what is closed.
+    deep, flat, other = html_text.blocks('<div class=a><div class="a b">x</div></div><div class="b a">y</div><div class=a>z')
+    assert np.allclose(deep.path.vector, flat.path.vector) and not np.allclose(deep.path.vector, other.path.vector)
+
+
+def test_deeply_nested_pages():
+    for page in ("<div>x" * 100_000, "<div class=a><i>x" * 30_000 + "</p>" * 30_000, "<!--<p>x" * 50_000):
+        began = time.process_time()
+        assert len(html_text.blocks(page)) == page.count("x")
+        assert time.process_time() - began < 10
+
+
 def test_labeller_on_unseen_pages():
     rng = np.random.default_rng(77)
     pages = [html_text.example_page(rng) for _ in range(200)]
