@@ -1,4 +1,4 @@
-"""Ingredient amounts and the company that ingredients keep."""
+"""Ingredient amounts, the company that ingredients keep, and published times against measured ones."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stovetop.functions.amounts import amount, servings
-from stovetop.functions.text import any_line_contains, contains_ignore_case, split_lines, words
+from stovetop.functions.bands import difficulty_band
+from stovetop.functions.text import any_line_contains, contains_ignore_case, normalize_line, split_lines, words
+from stovetop.operators.enrich import DURATION_COLUMNS, with_total_time
+from stovetop.operators.quality import is_error
 
 
 def rescaled_lines(records: DataFrame, wanted: int = 4) -> DataFrame:
@@ -34,3 +37,26 @@ def keyword_companions(recipes: DataFrame, keyword: str) -> DataFrame:
     counts = said.groupBy("word").agg(F.count_if("match").alias("matching_recipes"), F.count(F.lit(1)).alias("all_recipes"))
     lift = (F.col("matching_recipes") / F.lit(max(matching, 1))) / (F.col("all_recipes") / F.lit(max(total, 1)))
     return counts.where("matching_recipes > 0").withColumn("lift", lift)
+
+
+def _timed_dishes(recipes: DataFrame) -> DataFrame:
+    """The recipes that have a title and readable times, with their ``dish``: the title but for case and outer white space."""
+    readable = ~is_error(DURATION_COLUMNS[0]) & ~is_error(DURATION_COLUMNS[1])
+    return with_total_time(recipes).where(readable).withColumn("dish", normalize_line(F.col("name"))).where("dish != ''")
+
+
+def published_time_check(published: DataFrame, kitchen: DataFrame) -> DataFrame:
+    """Per site, how the times it publishes differ from those that kitchens measured for the same dish.
+
+    ``published`` and ``kitchen`` hold each recipe once.  A dish's measured time is its median.
+    ``mean_difference`` is negative where a site promises too little, and ``other_band`` counts
+    the recipes whose difficulty label the measured time contradicts.
+    """
+    measured = _timed_dishes(kitchen).groupBy("dish").agg(F.median("total_cook_time").alias("measured"))
+    both = _timed_dishes(published).select("site", "dish", "total_cook_time").join(measured, "dish")
+    time = F.col("total_cook_time")
+    return both.groupBy("site").agg(
+        F.count(F.lit(1)).alias("recipes"),
+        F.avg(time - F.col("measured")).alias("mean_difference"),
+        F.count_if(difficulty_band(time) != difficulty_band(F.col("measured"))).alias("other_band"),
+    )

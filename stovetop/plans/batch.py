@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from stovetop.operators import catalog, dedupe, estimates, filters, groups, history, keywords, kitchen, lines, quality, repair, reports, sketches
 from stovetop.operators.enrich import enrich, with_difficulty
-from stovetop.plans.jobs import run_recipe_analysis_job, run_recipe_catalog_job, run_recipe_etl_job
+from stovetop.plans.jobs import run_kitchen_shopping_job, run_recipe_analysis_job, run_recipe_catalog_job, run_recipe_etl_job, run_recipe_search_job
 from stovetop.session import observation, scratch_path
 from stovetop.sources import json_lines
 from stovetop.sources.filter_configs import DEFAULT_KEYWORD, valid_keywords, validate_configs
@@ -39,14 +39,21 @@ def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_lines.json_scan(read_json_lines(spark, tables_dir))
 
 
-def json_files_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The recipes of a JSON-lines text file, or of a folder of them."""
-    return json_lines.file_recipes(json_lines.read_json_files(spark, path))
+def json_files_scan(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """The recipes of a JSON-lines text file, or of a folder of them; malformed lines go to ``quarantine``."""
+    lines = json_lines.read_json_files(spark, path)
+    _set_aside(spark, lines, quarantine)
+    return json_lines.file_recipes(lines)
 
 
 def json_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Malformed lines, written to ``path`` (default: a new scratch folder); the count is logged from the write itself."""
-    bad = json_lines.json_quarantine(read_json_lines(spark, tables_dir))
+    """Malformed lines of the landed feed, written to ``path``."""
+    return _set_aside(spark, read_json_lines(spark, tables_dir), path)
+
+
+def _set_aside(spark: SparkSession, lines: DataFrame, path: str | None) -> DataFrame:
+    """Write the malformed ones of ``lines`` to ``path`` (default: a new scratch folder); the count is logged from the write itself."""
+    bad = json_lines.json_quarantine(lines)
     seen = observation("malformed")
     path = path or scratch_path(spark, "quarantine")
     write_parquet(bad.observe(seen, F.count(F.lit(1)).alias("malformed")), path)
@@ -206,6 +213,12 @@ def keyword_companions(spark: SparkSession, tables_dir: str, keyword: str = DEFA
     return kitchen.keyword_companions(read_kitchen_recipes(spark, tables_dir), keyword)
 
 
+def published_time_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ("url", "fetched_at", "record_id", "site", "name", "cookTime", "prepTime")
+    published = dedupe.latest_by_url(read_records(spark, tables_dir).select(*columns))
+    return kitchen.published_time_check(published, read_kitchen_recipes(spark, tables_dir))
+
+
 # --- reports ------------------------------------------------------------------
 
 
@@ -352,6 +365,14 @@ def recipe_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_recipe_catalog_job(spark, tables_dir, scratch_path(spark, "catalog-job"))
 
 
+def kitchen_shopping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_kitchen_shopping_job(spark, tables_dir, scratch_path(spark, "shopping-job"))
+
+
+def recipe_search_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return run_recipe_search_job(spark, tables_dir, scratch_path(spark, "search-job"), k)
+
+
 # --- duplicate groups and sketches ---------------------------------------------------
 
 

@@ -5,7 +5,9 @@ the landed lines, enriches the recipes, logs bad cook times, exports the
 matching recipes as Parquet and writes the all-recipes and matching-recipes
 difficulty reports as single CSV files.  The ad hoc job takes the keyword
 directly, prints the matching count and writes no Parquet.  The catalogue job
-turns landed records into a clean table of recipes and a quarantine.
+turns landed records into a clean table of recipes and a quarantine, the shopping
+job adds up what test kitchens needed, and the search job answers saved keywords
+from a word index.
 
 Parsed recipes are deduplicated once (one shuffle) and persisted for the
 job's few actions; both reports come from one aggregation that computes the
@@ -23,15 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stovetop.functions.bands import rounded_mean
-from stovetop.functions.text import any_line_contains
+from stovetop.functions.text import any_line_contains, is_blank
 from stovetop.operators.catalog import judged, merged_recipes
 from stovetop.operators.dedupe import latest_by_url
 from stovetop.operators.enrich import enrich, with_difficulty
+from stovetop.operators.search import best_matches, searchable, word_index
+from stovetop.operators.shopping import measured_lines, monthly_needs
 from stovetop.session import observation
-from stovetop.sources.filter_configs import DEFAULT_KEYWORD, resolve_keyword
+from stovetop.sources.filter_configs import DEFAULT_KEYWORD, resolve_keyword, valid_keywords
 from stovetop.sources.json_lines import read_json_files, with_json_fields
 from stovetop.sources.sinks import write_parquet, write_report_csv
-from stovetop.sources.tables import RECIPE_FIELDS_SORTED, read_json_lines, read_records
+from stovetop.sources.tables import RECIPE_FIELDS_SORTED, read_filters, read_json_lines, read_kitchen_recipes, read_records
 
 log = logging.getLogger(__name__)
 
@@ -211,3 +215,35 @@ def run_recipe_catalog_job(spark: SparkSession, tables_dir: str, output_root: st
     finally:
         candidates.unpersist()
     return spark.read.parquet(f"{output_root}/catalog")
+
+
+def run_kitchen_shopping_job(spark: SparkSession, tables_dir: str, output_root: str) -> DataFrame:
+    """Write what the test kitchens needed of each ingredient per month, and return it.
+
+    ``output_root`` gets two tables, ``needs`` and ``setAside`` (lines without an amount or an
+    ingredient, blank ones left out); each run replaces both.
+    """
+    lines = measured_lines(read_kitchen_recipes(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    able = F.col("quantity").isNotNull() & (F.col("ingredient") != "")
+    seen = observation("lines")
+    try:
+        aside = lines.where(~able & ~is_blank(F.col("line"))).select("recipe_id", "line")
+        write_parquet(aside.observe(seen, F.count(F.lit(1)).alias("n")), f"{output_root}/setAside")
+        log.warning("set %d ingredient lines aside in %s/setAside", seen.get["n"], output_root)
+        write_parquet(monthly_needs(lines.where(able)), f"{output_root}/needs")
+    finally:
+        lines.unpersist()
+    return spark.read.parquet(f"{output_root}/needs")
+
+
+def run_recipe_search_job(spark: SparkSession, tables_dir: str, output_root: str, k: int = 10) -> DataFrame:
+    """Index the words of all current recipes, and return the ``k`` best for every saved keyword.
+
+    ``output_root`` gets two tables, ``documents`` and ``wordIndex``; each run replaces both, and
+    keywords are answered from them.
+    """
+    recipes = read_records(spark, tables_dir).select("url", "fetched_at", "record_id", "name", "ingredients")
+    write_parquet(searchable(latest_by_url(recipes)), f"{output_root}/documents")
+    documents = spark.read.parquet(f"{output_root}/documents")
+    write_parquet(word_index(documents), f"{output_root}/wordIndex")
+    return best_matches(spark.read.parquet(f"{output_root}/wordIndex"), documents, valid_keywords(read_filters(spark, tables_dir)), k)
