@@ -16,7 +16,7 @@ Both parses only need ``floor(r)``, the signed total ``r`` in whole seconds
 rounded down: minutes of the day are ``pmod(floor(r), 86400) div 60`` and
 elapsed minutes ``floor(r) div 60`` (rounding toward minus infinity).  Whole
 seconds are summed as longs; fractions are summed exactly as integer counts
-of 10^-18 seconds in scale-0 decimals.  Fraction digits past the eighteenth
+of 10^-31 seconds in scale-0 decimals.  Fraction digits past the thirty-first
 only count as "a little more", which decides how a negative total is floored.
 
 The parse is a DataFrame transform of a few chained projections rather than
@@ -45,7 +45,7 @@ ISO_DURATION_PATTERN = (
 # Seconds in each unit with a fixed length.
 WEEK, DAY, HOUR, MINUTE, SECOND = 604800, 86400, 3600, 60, 1
 LIMIT_SECONDS = 10**9 * DAY  # magnitudes at or above this are rejected
-_FRACTION_DIGITS = 18
+_FRACTION_DIGITS = 31  # times the seconds of a week, the most that a decimal holds
 # A non-zero fraction digit past those, before a unit of fixed length.
 _FINER = rf"\.[0-9]{{{_FRACTION_DIGITS},}}[1-9][0-9]*[WDHS]|T.*\.[0-9]{{{_FRACTION_DIGITS},}}[1-9][0-9]*M"
 _FRACTION_UNIT = Decimal(10**_FRACTION_DIGITS)
@@ -109,7 +109,7 @@ def _stage_numbers(column: str) -> dict[str, Column]:
     for unit, _ in _TIMED:
         text = F.col(_tmp(column, unit))
         cols[_tmp(column, unit + "_int")] = F.substring_index(text, ".", 1)
-        # Fraction digits as an 18-digit integer text; null (no work) without a fraction.
+        # Fraction digits as an integer text of fixed length; null (no work) without a fraction.
         fraction = F.substring(F.substring_index(text, ".", -1), 1, _FRACTION_DIGITS)
         cols[_tmp(column, unit + "_frac")] = F.when(text.contains("."), F.rpad(fraction, _FRACTION_DIGITS, "0"))
     calendar = F.lit(False)
@@ -122,7 +122,7 @@ def _stage_numbers(column: str) -> dict[str, Column]:
 def _stage_totals(column: str) -> dict[str, Column]:
     too_big = F.lit(False)
     whole = F.lit(0).cast("bigint")
-    fraction = F.lit(Decimal(0)).cast("decimal(28,0)")
+    fraction = F.lit(Decimal(0)).cast("decimal(38,0)")
     for unit, seconds in _TIMED:
         integer = F.col(_tmp(column, unit + "_int"))
         # Any part at or above the limit makes the total too big, whatever
@@ -132,14 +132,14 @@ def _stage_totals(column: str) -> dict[str, Column]:
         value = F.when(integer == "", F.lit(0).cast("bigint")).otherwise(integer.try_cast("bigint"))
         too_big = too_big | value.isNull() | (value >= cap)
         whole = whole + F.least(F.coalesce(value, F.lit(cap)), F.lit(cap)) * F.lit(seconds)
-        frac = F.col(_tmp(column, unit + "_frac")).try_cast("decimal(18,0)")
-        fraction = fraction + F.coalesce(frac, F.lit(Decimal(0))).cast("decimal(18,0)") * F.lit(Decimal(seconds))
+        frac = F.col(_tmp(column, unit + "_frac")).try_cast("decimal(31,0)")
+        fraction = fraction + F.coalesce(frac, F.lit(Decimal(0))).cast("decimal(31,0)") * F.lit(Decimal(seconds))
     # Decimal arithmetic is the slow part; most durations have no fraction.
     has_fraction = F.col(_tmp(column, "body")).contains(".")
     return {
         _tmp(column, "whole"): whole,
         _tmp(column, "has_fraction"): F.coalesce(has_fraction, F.lit(False)),
-        _tmp(column, "fraction"): F.when(has_fraction, fraction.cast("decimal(28,0)")),
+        _tmp(column, "fraction"): F.when(has_fraction, fraction.cast("decimal(38,0)")),
         _tmp(column, "finer"): F.when(has_fraction, F.col(_tmp(column, "body")).rlike(_FINER)),
         _tmp(column, "too_big"): too_big,
     }

@@ -32,6 +32,9 @@ CASES = [
     ("-PT30S", ("SUCCESS", 1439), ("SUCCESS", -1)),
     ("-PT0.0000000000000000001S", ("SUCCESS", 1439), ("SUCCESS", -1)),
     ("-PT0.0000000000000000001M", ("SUCCESS", 1439), ("SUCCESS", -1)),
+    ("PT0.0000000000000000005M59.999999999999999999S", ("SUCCESS", 1), ("SUCCESS", 1)),
+    ("P0.9999999999999999999999999999999WT0.0000000000000000000000000000001H", ("SUCCESS", 1439), ("SUCCESS", 10079)),
+    ("-P0.9999999999999999999999999999999W", ("SUCCESS", 0), ("SUCCESS", -10080)),
     ("-P0.0000000000000000001M", ("SUCCESS", 0), ("ERROR", 0)),
     ("P", ("ERROR", 0), ("ERROR", 0)),
     ("pt5m", ("ERROR", 0), ("ERROR", 0)),
