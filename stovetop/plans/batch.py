@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stovetop.operators import catalog, dedupe, estimates, filters, groups, history, keywords, kitchen, lines, quality, repair, reports, sketches
+from stovetop.operators import catalog, dedupe, estimates, filters, groups, history, keywords, kitchen, lines, quality, repair, reports, similar, sketches
 from stovetop.operators.enrich import enrich, with_difficulty
 from stovetop.plans.jobs import run_kitchen_shopping_job, run_recipe_analysis_job, run_recipe_catalog_job, run_recipe_etl_job, run_recipe_search_job
 from stovetop.session import observation, scratch_path
@@ -213,6 +213,10 @@ def keyword_companions(spark: SparkSession, tables_dir: str, keyword: str = DEFA
     return kitchen.keyword_companions(read_kitchen_recipes(spark, tables_dir), keyword)
 
 
+def similar_recipes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return similar.similar_recipes(read_kitchen_recipes(spark, tables_dir), k)
+
+
 def published_time_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ("url", "fetched_at", "record_id", "site", "name", "cookTime", "prepTime")
     published = dedupe.latest_by_url(read_records(spark, tables_dir).select(*columns))
