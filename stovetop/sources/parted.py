@@ -5,6 +5,10 @@ reads the parts that hold keys of the batch and writes them as a new version;
 a reader takes each part from the latest complete version that has it.  So the
 files of untouched parts stay as they are, a merge that stops half way leaves
 no trace, and merging the same batch again is always safe.
+
+A table object that merges again and again deletes the folders that it wrote
+itself and has replaced since, one merge later, so that readers under way can
+finish.  What other runs wrote stays.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ class PartedTable(VersionedTable):
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, parts: int = PARTS) -> None:
         super().__init__(spark, root, schema)
         self.key, self.parts = key, parts
+        self._own: set[str] = set()
+        self._replaced: list[str] = []
 
     def _part(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
@@ -58,5 +64,10 @@ class PartedTable(VersionedTable):
         rows = merged(self.read(touched), batch).select(*self.schema.fieldNames()).withColumn("part", self._part())
         # A part's rows go to a few tasks, so it consists of a few files.
         dealt = rows.repartition("part", F.pmod(F.hash(*self.schema.fieldNames()[:3]), F.lit(FILES)))
-        version = max(self.versions(), default=0) + 1
+        version, before = max(self.versions(), default=0) + 1, self.part_paths()
         dealt.write.mode("overwrite").partitionBy("part").parquet(self._path(version))
+        fs, jvm = self._fs()
+        for path in self._replaced:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+        self._replaced = [before[part] for part in touched if before.get(part) in self._own]
+        self._own = (self._own | {f"{self._path(version)}/part={part}" for part in touched}) - set(self._replaced)

@@ -29,6 +29,7 @@ from stovetop.sources.json_lines import with_json_fields
 from stovetop.sources.tables import JSON_LINES_SCHEMA
 
 LINE_KEY = ["file_name", "line_no"]
+TASKS_PER_DAY = 8
 SEEN_SCHEMA = "file_name string, line_no bigint, batch bigint, arrival_day date"
 
 
@@ -84,8 +85,12 @@ def unseen_lines(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
 
 
 def remember_lines(lines: DataFrame, seen_root: str, batch_id: int) -> None:
-    """Keep the keys of a batch's lines by arrival day, replacing an earlier attempt."""
-    keys = lines.select(*LINE_KEY, "arrival_day").repartition("arrival_day")
+    """Keep the keys of a batch's lines by arrival day, replacing an earlier attempt.
+
+    A day's keys go to a few tasks, so a busy day needs no large one and a quiet day few files.
+    """
+    share = F.pmod(F.hash(*LINE_KEY), F.lit(TASKS_PER_DAY))
+    keys = lines.select(*LINE_KEY, "arrival_day").repartition("arrival_day", share)
     keys.write.mode("overwrite").partitionBy("arrival_day").parquet(batch_path(seen_root, batch_id))
 
 

@@ -22,8 +22,8 @@ from stovetop.functions.text import any_line_contains
 from stovetop.operators.dedupe import latest_by_key
 from stovetop.operators.enrich import enrich, with_difficulty
 from stovetop.operators.reports import utc_date
+from stovetop.sources.parted import PartedTable
 from stovetop.sources.tables import RECIPE_FIELDS_SORTED
-from stovetop.sources.versioned import VersionedTable
 from stovetop.streaming.feed import (
     classified_lines,
     only_kind,
@@ -252,23 +252,27 @@ def late_lines_so_far(spark: SparkSession, root: str) -> int:
 # --- latest version per url ------------------------------------------------------------------
 
 
+def url_table(spark: SparkSession, root: str) -> PartedTable:
+    return PartedTable(spark, StreamFolders(root).table, UPSERT_SCHEMA, "url")
+
+
+def latest_versions(current: DataFrame, rows: DataFrame) -> DataFrame:
+    return latest_by_key(current.unionByName(rows), "url", UPSERT_ORDER)
+
+
 def run_upsert_by_url(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None):
     """Merge each batch into a url-keyed table; a late, older version never replaces a newer one.
 
-    Version ``v<batch id + 1>`` is the merge of the batch into the latest
-    earlier version, so a replayed batch rewrites the same version.  Each
-    merge is one partially aggregated ``max`` per url over the table and the
-    batch.
+    A merge is one partially aggregated ``max`` per url over the batch and those parts of the
+    table that hold its urls; other parts stay as they are.  A replayed batch merges again what
+    is there already, which changes nothing.
     """
-    out = StreamFolders(root)
+    out, table = StreamFolders(root), url_table(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(kept: DataFrame) -> None:
-            table = VersionedTable(spark, out.table, UPSERT_SCHEMA)
-            current = table.read_before(batch_id + 1)
             rows = only_kind(kept, "parsed").where(F.col("url").isNotNull()).select(*UPSERT_SCHEMA.fieldNames())
-            merged = latest_by_key(current.unionByName(rows), "url", UPSERT_ORDER)
-            table.write_version(merged, batch_id + 1)
+            table.merge(rows, latest_versions)
 
         _for_each(batch, batch_id, out, work)
 
@@ -277,7 +281,7 @@ def run_upsert_by_url(spark: SparkSession, landing_dir: str, root: str, max_file
 
 
 def url_table_now(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, StreamFolders(root).table, UPSERT_SCHEMA).read().drop("arrived_at")
+    return url_table(spark, root).read().drop("arrived_at")
 
 
 # --- the main job, continuously ----------------------------------------------------------------

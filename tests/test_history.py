@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,16 @@ def test_untouched_parts_keep_their_files(spark, scratch_dir):
     assert before.keys() == after.keys() and sum(before[k] != after[k] for k in before) == 1
     batch.merge_history(spark, scratch_dir, records.limit(0))
     assert table.part_paths() == after
+
+
+def test_replaced_parts_go_one_merge_later(spark, scratch_dir):
+    records = made_up(spark)
+    other = batch.history_table(spark, scratch_dir)
+    table = batch.history_table(spark, scratch_dir)
+    rows = history.history_rows(spark.createDataFrame([], batch.HISTORY_SCHEMA), records.where("url = 'a'"))
+    seen = []
+    for writer in (other, table, table, table, table):
+        writer.merge(rows, lambda current, new: new)
+        seen.append(*writer.part_paths().values())
+    assert [Path(x.removeprefix("file:")).exists() for x in seen] == [True, False, False, True, True]
+    assert table.read().count() == rows.count() > 0
