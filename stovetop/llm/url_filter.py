@@ -6,7 +6,9 @@ URL tokens (host labels, path segments) that occur often enough, and keeps
 those whose share of blocked URLs is high.  A combination must be blocked
 under two different listed rules at least: under one alone it only restates
 that rule, and says nothing about URLs outside it.  A combination that a part
-of it already covers adds nothing and goes.
+of it already covers adds nothing and goes.  Tokens that only ever occur
+together, such as the segments of a long path that many URLs share, count as
+one, since every selection of them would be a combination of its own.
 
 Rules are matched through an inverted index: each is filed under its rarest
 token, so a URL is compared only with the rules that one of its tokens leads
@@ -25,6 +27,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stovetop.session import Scratch
+
 LISTED = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 LEAST_SUPPORT = 0.002
 LEAST_CONFIDENCE = 0.9
@@ -63,33 +67,54 @@ def tokens(host: Column, path: Column) -> Column:
 
 
 def mine(labelled: DataFrame, least_support: float = LEAST_SUPPORT, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
-    """Rules from ``tokens``, ``verdict`` and ``rule`` (what gave the verdict): ``items``
-    (sorted), ``anchor`` (the rarest of them) and ``confidence``."""
-    source = F.concat(F.lit(SOURCE), "rule")
-    baskets = labelled.select(
-        F.when(F.col("verdict") == "block", F.array_append("tokens", source)).otherwise(F.col("tokens")).alias("items")
-    )
-    sets = FPGrowth(itemsCol="items", minSupport=least_support).fit(baskets).freqItemsets
-    counts = sets.select(
+    """Rules from ``tokens``, ``verdict`` and ``rule`` (what gave the verdict).
+
+    A URL fits a rule if it has a token of each group in ``items``.  ``anchors`` is the rarest of
+    these groups, and ``confidence`` the share of blocked URLs among those that fit.
+    """
+    scratch = Scratch(labelled.sparkSession)
+    source = F.when(F.col("verdict") == "block", F.concat(F.lit(SOURCE), "rule"))
+    least = least_support * labelled.count()
+    seen = labelled.select(F.explode("tokens").alias("token"), source.alias("source"), F.xxhash64("tokens").cast("decimal(20,0)").alias("mark"))
+    counts = seen.groupBy("token", "source").agg(F.count(F.lit(1)).alias("n"), F.sum("mark").alias("mark"))
+    often = F.col("source").isNotNull() & (F.col("n") >= least)
+    # No rule holds a token that two listed rules don't block often enough.  URLs that have one
+    # token of a group have them all, so a group counts as one token in combinations.
+    useful = counts.groupBy("token").agg(
+        F.sum("n").alias("n"), F.sum("mark").alias("mark"), F.count_if(often).alias("sources"), F.sum(F.when(often, F.col("n"))).alias("hits")
+    ).where(F.col("sources") >= LEAST_SOURCES)
+    groups = useful.groupBy("n", "mark", "hits").agg(F.array_sort(F.collect_list("token")).alias("group"))
+    groups = scratch.save(groups.select("n", "group", F.col("group")[0].alias("name"), (F.col("hits") / F.col("n")).alias("confidence")), "url-tokens")
+    # Groups that are a rule alone need no company.  Each of the others is in a given share of the URLs at least, so they are few.
+    alone, rest = groups.where(F.col("confidence") >= least_confidence), groups.where(F.col("confidence") < least_confidence)
+    names = F.array(*[F.lit(r["name"]) for r in rest.select("name").collect()]).cast("array<string>")
+    items = F.array_intersect("tokens", names)
+    baskets = labelled.select(F.when(source.isNotNull(), F.array_append(items, source)).otherwise(items).alias("items"))
+    sets = FPGrowth(itemsCol="items", minSupport=least_support).fit(baskets).freqItemsets.select(
         F.array_sort(F.filter("items", lambda x: ~F.startswith(x, F.lit(SOURCE)))).alias("items"), "freq",
         F.exists("items", lambda x: F.startswith(x, F.lit(SOURCE))).alias("blocked"),
-    ).persist()
-    sure = (
-        counts.where(F.size("items") > 0).groupBy("items")
+    )
+    sure = scratch.save(
+        sets.where(F.size("items") > 0).groupBy("items")
         .agg(
             F.sum(F.when(F.col("blocked"), F.col("freq"))).alias("hits"),
             F.count(F.when(F.col("blocked"), 1)).alias("sources"),
             F.sum(F.when(~F.col("blocked"), F.col("freq"))).alias("n"),
         )
         .withColumn("confidence", F.col("hits") / F.col("n"))
-        .where((F.col("sources") >= LEAST_SOURCES) & (F.col("confidence") >= least_confidence))
+        .where((F.col("sources") >= LEAST_SOURCES) & (F.col("confidence") >= least_confidence)),
+        "url-combinations",
     )
     # A rule goes when leaving out one of its tokens gives a rule too.
     less = sure.select("items", F.explode("items").alias("one")).select("items", F.array_remove("items", F.col("one")).alias("part"))
     covered = less.join(sure.select(F.col("items").alias("part")), "part").select("items").distinct()
-    single = counts.where(~F.col("blocked") & (F.size("items") == 1)).select(F.col("items")[0].alias("anchor"), F.col("freq").alias("n"))
-    rules = sure.join(covered, "items", "left_anti").select("items", "confidence", F.explode("items").alias("anchor"))
-    return rules.join(single, "anchor").groupBy("items", "confidence").agg(F.min(F.struct("n", "anchor"))["anchor"].alias("anchor"))
+    rules = sure.join(covered, "items", "left_anti").select("items", "confidence", F.explode("items").alias("name"))
+    together = rules.join(rest.select("name", "n", "group"), "name").groupBy("items", "confidence").agg(
+        F.collect_list("group").alias("groups"), F.min(F.struct("n", "group"))["group"].alias("anchors")
+    )
+    return together.select(F.col("groups").alias("items"), "anchors", "confidence").unionByName(
+        alone.select(F.array("group").alias("items"), F.col("group").alias("anchors"), "confidence")
+    )
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = LISTED) -> DataFrame:
@@ -100,8 +125,9 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = LISTED) -> DataFr
     mined = mine(known.where("verdict IS NOT NULL"))
     # URLs of the same tokens get the same verdict, so each combination is looked up once.
     open_sets = known.where("verdict IS NULL").select("tokens").distinct()
-    found = open_sets.select("tokens", F.explode("tokens").alias("anchor")).join(mined, "anchor").where(
-        F.size(F.array_except("items", "tokens")) == 0
+    filed = mined.select("items", F.explode("anchors").alias("anchor"))
+    found = open_sets.select("tokens", F.explode("tokens").alias("anchor")).join(filed, "anchor").where(
+        F.forall("items", lambda group: F.arrays_overlap(group, "tokens"))
     )
     blocked = found.select("tokens").distinct().withColumn("blocked", F.lit("block"))
     return known.join(blocked, "tokens", "left").select(

@@ -37,7 +37,9 @@ from stovetop.session import scratch_path
 LEAST_COSINE = 0.98
 BLOCK = 2_000
 MAX_PIVOTS = 128
-SLACK = 1e-9
+CENTERS = 16
+# More than distances near zero can be off: they are roots of differences of about 1e-16.
+SLACK = 1e-7
 
 
 class Node:
@@ -54,20 +56,28 @@ def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def cover_tree(unit: np.ndarray, points: np.ndarray | None = None, scale: float = 2.0) -> Node:
-    """A tree over the rows of ``unit``; the first point of each node is its center."""
-    points = np.arange(len(unit)) if points is None else points
-    apart = distances(unit[points], unit[points])
-    radius = float(apart[0].max())
+    """A tree over the rows of ``unit``; the first point of each node is its center.
+
+    Distances are computed only from points that may become centers, a few at a time.  Points are
+    taken in a random order, so that these few seldom lie together.
+    """
+    points = np.random.default_rng(0).permutation(len(unit)) if points is None else points
+    radius = float(distances(unit[points[:1]], unit[points]).max())
     if radius <= SLACK or len(points) == 1:
         return Node(int(points[0]), points, radius, [])
     while scale >= radius:
         scale /= 2
-    left, children = np.ones(len(points), bool), []
-    while left.any():
-        near = left & (apart[int(np.argmax(left))] <= scale)
-        left &= ~near
-        own = points[near]
-        children.append(Node(int(own[0]), own, 0.0, []) if len(own) == 1 else cover_tree(unit, own, scale))
+    left, children = points, []
+    while len(left):
+        apart, free = distances(unit[left[:CENTERS]], unit[left]), np.ones(len(left), bool)
+        for i, row in enumerate(apart):
+            if free[i]:
+                near = free & (row <= scale)
+                near[i] = True
+                free &= ~near
+                own = left[near]
+                children.append(Node(int(own[0]), own, 0.0, []) if len(own) == 1 else cover_tree(unit, own, scale))
+        left = left[free]
     return Node(int(points[0]), points, radius, children)
 
 

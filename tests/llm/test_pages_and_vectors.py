@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import time
 
 import numpy as np
@@ -67,6 +68,48 @@ def test_listed_rules_and_mined_ones(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
+def test_mined_rules_match_brute_force(spark):
+    """Made-up token sets; ``x`` and ``y`` only occur together, and many share thirty tokens."""
+    rng = np.random.default_rng(8)
+    shared, rows = [f"s{i}" for i in range(30)], []
+    for _ in range(600):
+        own = [t for t in "abcdef" if rng.random() < 0.5] + (["x", "y"] if rng.random() < 0.4 else [])
+        blocked = {"a", "b"} <= set(own) or {"c", "x"} <= set(own) or rng.random() < 0.1
+        rows.append((own + (shared if rng.random() < 0.5 else []), "block" if blocked else "allow", str(rng.choice(["one/", "two/"]))))
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string, rule string")
+    found = {
+        tuple(sorted(items)): r.confidence for r in url_filter.mine(labelled, 0.03, 0.9).collect() for items in itertools.product(*r["items"])
+    }
+    # The thirty tokens stand and fall together, so one of them is enough for the comparison.
+    want, names = {}, [*"abcdefxy", "s0"]
+    for size in range(1, len(names) + 1):
+        for items in itertools.combinations(sorted(names), size):
+            fits = [(verdict, rule) for tokens, verdict, rule in rows if set(items) <= set(tokens)]
+            hits = [n for rule in ("one/", "two/") if (n := fits.count(("block", rule))) >= 0.03 * len(rows)]
+            if len(hits) == 2 and sum(hits) >= 0.9 * len(fits):
+                want[items] = sum(hits) / len(fits)
+    least = {x: c for x, c in want.items() if not any(tuple(t for t in x if t != out) in want for out in x)}
+    assert {x: c for x, c in found.items() if not set(x) & set(shared[1:])} == least and ("a", "b") in least and ("c", "y") in least
+
+
+def test_cover_tree_computes_few_distances(monkeypatch):
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.normal(size=(40, 32)), 50, axis=0) + rng.normal(size=(2000, 32)) * 0.05
+    unit, computed, plain = points / np.linalg.norm(points, axis=1, keepdims=True), [], vector_duplicates.distances
+    monkeypatch.setattr(vector_duplicates, "distances", lambda x, y: computed.append(len(x) * len(y)) or plain(x, y))
+    tree = vector_duplicates.cover_tree(unit)
+    assert sum(computed) < 0.1 * len(unit) ** 2
+
+    def check(node):
+        assert plain(unit[[node.center]], unit[node.points]).max() <= node.radius + vector_duplicates.SLACK
+        if node.children:
+            assert sorted(np.concatenate([child.points for child in node.children])) == sorted(node.points)
+            for child in node.children:
+                check(child)
+
+    check(tree)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(12, 16))
