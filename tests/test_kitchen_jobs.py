@@ -11,6 +11,7 @@ import regex
 from pyspark.sql import functions as F
 
 from stovetop.functions.text import WHITE_SPACE
+from stovetop.operators import search
 from stovetop.operators.dedupe import latest_by_url
 from stovetop.operators.enrich import with_total_time
 from stovetop.operators.shopping import measured_lines, monthly_needs
@@ -76,6 +77,24 @@ def test_search_job(spark, scratch_dir):
         assert got[:6] == right[:6] and got[6] == pytest.approx(right[6], abs=2e-6)
 
 
+def test_frequent_words_stay_spread(spark, monkeypatch):
+    """A word that every recipe holds fills several index partitions, and is not gathered to score it."""
+    monkeypatch.setattr(search, "WORDS_PER_TASK", 500)
+    recipes = spark.range(3000).selectExpr("id AS record_id", "'u' AS url", "'Salt' AS name", "'salt' AS ingredients")
+    documents = search.searchable(recipes)
+    index = search.word_index(documents)
+    sizes = index.withColumn("part", F.spark_partition_id()).groupBy("part").count().collect()
+    assert sum(r["count"] for r in sizes) == 3000 and max(r["count"] for r in sizes) <= 600
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        keywords = spark.createDataFrame([(1, "salt")], "filter_id long, keyword string")
+        best = search.best_matches(index, documents, keywords, 3)
+        assert best._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin [word") == 2
+        assert [(r["rank"], r.record_id) for r in best.orderBy("rank").collect()] == [(1, 0), (2, 1), (3, 2)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_published_times(spark):
     folder = tables_dir("sf0.001")
 
