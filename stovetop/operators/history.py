@@ -30,24 +30,25 @@ def content_digest() -> Column:
 
 
 def _numbered_runs(fetches: DataFrame, scratch: Scratch) -> DataFrame:
-    """``fetches`` (url and ``ORDER``, no row twice) with the ``version`` each belongs to."""
-    dealt = scratch.save(fetches.repartitionByRange("url", *ORDER).withColumn("range", F.spark_partition_id()), "fetches")
+    """``fetches`` (url and ``ORDER``, no row twice) with the ``version`` each belongs to, and whether it ``begins`` one."""
+    dealt = fetches.repartitionByRange("url", *ORDER).withColumn("range", F.spark_partition_id())
     own = Window.partitionBy("range", "url").orderBy(*ORDER)
-    # Within a range: how many versions began since its first row of the url.
-    changed = (F.col("digest") != F.lag("digest").over(own)).cast("int")
-    counted = dealt.withColumn("changed", F.coalesce(changed, F.lit(0))).withColumn("within", F.sum("changed").over(own))
+    # Within a range: how many versions began since its first row of the url, for which ``changed`` is null.
+    counted = dealt.withColumn("changed", F.col("digest") != F.lag("digest").over(own))
+    counted = scratch.save(counted.withColumn("within", F.sum(F.coalesce(F.col("changed").cast("int"), F.lit(0))).over(own)), "fetches")
 
-    edges = dealt.groupBy("range").agg(F.array_distinct(F.array(F.min("url"), F.max("url"))).alias("urls"))
+    edges = counted.groupBy("range").agg(F.array_distinct(F.array(F.min("url"), F.max("url"))).alias("urls"))
     edges = edges.select("range", F.explode("urls").alias("url"))
     place = F.struct(*ORDER)
     pieces = counted.join(F.broadcast(edges), ["range", "url"]).groupBy("url", "range").agg(
         F.max("within").alias("more"), F.min_by("digest", place).alias("first"), F.max_by("digest", place).alias("last")
     )
     along = Window.partitionBy("url").orderBy("range")
-    fresh = F.coalesce((F.col("first") != F.lag("last").over(along)).cast("int"), F.lit(1))
-    pieces = pieces.withColumn("fresh", fresh).select("url", "range", (F.sum(F.col("fresh") + F.col("more")).over(along) - F.col("more")).alias("start"))
-    placed = counted.join(F.broadcast(pieces), ["range", "url"], "left")
-    return placed.withColumn("version", (F.coalesce("start", F.lit(1)) + F.col("within")).cast("int")).select("url", *ORDER, "version")
+    pieces = pieces.withColumn("fresh", F.coalesce(F.col("first") != F.lag("last").over(along), F.lit(True)))
+    start = F.sum(F.col("fresh").cast("int") + F.col("more")).over(along) - F.col("more")
+    placed = counted.join(F.broadcast(pieces.select("url", "range", "fresh", start.alias("start"))), ["range", "url"], "left")
+    version = (F.coalesce("start", F.lit(1)) + F.col("within")).cast("int")
+    return placed.select("url", *ORDER, version.alias("version"), F.coalesce("changed", "fresh", F.lit(True)).alias("begins"))
 
 
 def history_rows(known: DataFrame, batch: DataFrame) -> DataFrame:
@@ -59,18 +60,24 @@ def history_rows(known: DataFrame, batch: DataFrame) -> DataFrame:
     scratch = Scratch(batch.sparkSession)
     new = scratch.save(batch.where("url IS NOT NULL").select("url", "fetched_at", "record_id", content_digest().alias("digest"), *CONTENT), "batch")
     fetches = known.select("url", *ORDER).unionByName(new.select("url", *ORDER)).distinct()
-    runs = scratch.save(_numbered_runs(fetches, scratch), "runs")
+    runs = _numbered_runs(fetches, scratch)
 
-    first = F.min(F.struct(*ORDER)).alias("first")
-    versions = runs.groupBy("url", "version").agg(first, F.count(F.lit(1)).alias("fetches"))
-    after = versions.select("url", (F.col("version") - 1).alias("version"), F.col("first.fetched_at").alias("valid_to"))
-    versions = versions.join(after, ["url", "version"], "left").select("url", "first.*", "version", "valid_to", "fetches")
+    # Each fetch counts for its version; the first one also ends the version before.
+    begun, moment = F.when(F.col("begins"), F.struct(*ORDER)), F.lit(None).cast("timestamp")
+
+    def row(version: Column, fetches: int, first: Column, valid_to: Column) -> Column:
+        return F.struct(version.alias("version"), F.lit(fetches).alias("fetches"), first.alias("first"), valid_to.alias("valid_to"))
+
+    counts = row(F.col("version"), 1, begun, moment)
+    ends = row(F.col("version") - 1, 0, F.when(~F.col("begins"), F.struct(*ORDER)), F.col("fetched_at"))
+    told = runs.select("url", F.inline(F.when(F.col("begins") & (F.col("version") > 1), F.array(counts, ends)).otherwise(F.array(counts))))
+    versions = told.groupBy("url", "version").agg(F.max("first").alias("first"), F.max("valid_to").alias("valid_to"), F.sum("fetches").alias("fetches"))
+    versions = versions.select("url", "first.*", "version", "valid_to", "fetches")
     held = known.where("version IS NOT NULL").select("url", "digest", F.struct(*CONTENT).alias("content"))
     held = held.unionByName(new.select("url", "digest", F.struct(*CONTENT).alias("content")))
     contents = held.groupBy("url", "digest").agg(F.first("content").alias("content"))
     versions = versions.join(contents, ["url", "digest"]).select("url", *ORDER, "version", "valid_to", "fetches", "content.*")
-    repeats = runs.join(versions.select("url", *ORDER), ["url", *ORDER], "left_anti").select("url", *ORDER)
-    return versions.unionByName(repeats, allowMissingColumns=True)
+    return versions.unionByName(runs.where("NOT begins").select("url", *ORDER), allowMissingColumns=True)
 
 
 def versions(history: DataFrame) -> DataFrame:

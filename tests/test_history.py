@@ -68,6 +68,14 @@ def test_hot_page_crosses_ranges(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_fetches_are_written_once_on_the_way(spark, monkeypatch):
+    """Versions are counted from one intermediate table of fetches, besides the batch itself."""
+    saved = []
+    monkeypatch.setattr(history.Scratch, "save", lambda self, frame, name, save=history.Scratch.save: saved.append(name) or save(self, frame, name))
+    history.history_rows(spark.createDataFrame([], batch.HISTORY_SCHEMA), made_up(spark))
+    assert len(saved) == 2 and set(saved) == {"batch", "fetches"}
+
+
 def test_what_a_page_said(spark):
     records = made_up(spark)
     table = history.history_rows(spark.createDataFrame([], batch.HISTORY_SCHEMA), records)
