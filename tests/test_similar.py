@@ -6,9 +6,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import regex
 
+from stovetop.operators import similar
 from stovetop.operators.similar import similar_recipes
 from stovetop.plans import batch
 from stovetop.sources.tables import read_kitchen_recipes
@@ -58,3 +60,20 @@ def test_small_blocks_copies_and_loners(spark):
     frame = spark.createDataFrame([(i, x, "odd") for i, x in recipes.items()], "recipe_id long, ingredients string, words string")
     check(similar_recipes(frame, 3, block=40).collect(), recipes, 3, 0.95)
     assert similar_recipes(frame.limit(0)).count() == 0
+
+
+def test_an_order_ranks_each_word_once(monkeypatch):
+    """However many recipes hold a word, and a recipe's places don't depend on the others of its batch."""
+    asked = []
+    monkeypatch.setattr(similar, "_turns", lambda words, order, turns=similar._turns: asked.append(len(words)) or turns(words, order))
+
+    def places(recipes):
+        rows = [{"recipe_id": i, "words": [{"id": w, "weight": 1.0 + w % 3} for w in x]} for i, x in recipes]
+        kind = pa.struct([("recipe_id", pa.int64()), ("words", pa.list_(pa.struct([("id", pa.int64()), ("weight", pa.float64())])))])
+        found = similar._places([pa.RecordBatch.from_struct_array(pa.array(rows, kind))])
+        return {(r["recipe_id"], r["place"]): r["near"] for batch in found for r in batch.to_pylist()}
+
+    recipes = [(i, [-5, 7, i % 4 + 10]) for i in range(1000)]
+    together = places(recipes)
+    assert asked == [6] * similar.LISTS * similar.ORDERS and len(together) == 1000 * similar.LISTS
+    assert places(recipes[3:4]).items() <= together.items()
